@@ -766,3 +766,109 @@ def _geo_rad_to_cell(lat, lng, res_arr):
         i, j, k = hex2d_to_ijk(x, y)
         out[sel] = face_ijk_to_cell(face, i, j, k, int(res))
     return out
+
+
+# --------------------------------------------------------------------------------------
+# cell centres inside a longitude/latitude box
+
+VERTEX_ANGLE = float(np.arctan(2.0 * RES0_U_GNOMONIC))
+
+
+def _vertex_owner():
+    """Lowest face index among the five faces meeting at each face vertex (i, j, k)."""
+    faces_of = {}
+    for f in range(20):
+        for v, (i, j, k) in enumerate(((2, 0, 0), (0, 2, 0), (0, 0, 2))):
+            faces_of.setdefault(int(FACE_IJK_BC[f, i, j, k]), []).append(f)
+    owner = np.zeros((20, 3), dtype=np.int64)
+    for f in range(20):
+        for v, (i, j, k) in enumerate(((2, 0, 0), (0, 2, 0), (0, 0, 2))):
+            owner[f, v] = min(faces_of[int(FACE_IJK_BC[f, i, j, k])])
+    return owner
+
+
+VERTEX_OWNER = _vertex_owner()
+
+
+def _owned(face, i, j, k, res):
+    """True where a lattice point of this face is the face's own cell centre.
+
+    Points strictly inside the face triangle are owned; points on an edge belong to the
+    lower-numbered of the two faces, vertices to the lowest of their five faces.
+    """
+    if res % 2 == 1:
+        i, j, k = down_ap7r(i, j, k)
+        res = res + 1
+    max_dim = max_dim_class_ii(res)
+    s = i + j + k
+    zeros = (i == 0).astype(int) + (j == 0) + (k == 0)
+    quad = np.where(k == 0, IJ_QUAD, np.where(j == 0, KI_QUAD, JK_QUAD))
+    edge_ok = face < FACE_NEIGH_FACE[face, quad]
+    vert = np.where(i > 0, 0, np.where(j > 0, 1, 2))
+    vert_ok = VERTEX_OWNER[face, vert] == face
+    on_edge = s == max_dim
+    return (s < max_dim) | (on_edge & (zeros == 1) & edge_ok) | (on_edge & (zeros == 2) & vert_ok)
+
+
+def centres_in_box(lon_lo, lon_hi, lat_lo, lat_hi, res):
+    """Cells whose centre lies in [lat_lo, lat_hi) x [lon_lo, lon_hi], in degrees.
+
+    Returns (cell ids, centre latitudes, centre longitudes).  Each candidate face's
+    lattice is enumerated over the box; a centre is kept only from the face that owns
+    it, so cells on icosahedron edges appear once.
+    """
+    clat = np.radians((lat_lo + lat_hi) / 2.0)
+    clon = np.radians((lon_lo + lon_hi) / 2.0)
+    corners_lat = np.radians(np.array([lat_lo, lat_lo, lat_hi, lat_hi]))
+    corners_lon = np.radians(np.array([lon_lo, lon_hi, lon_lo, lon_hi]))
+    c_xyz = geo_to_xyz(np.array([clat]), np.array([clon]))[0]
+    k_xyz = geo_to_xyz(corners_lat, corners_lon)
+    half_diag = float(np.max(np.arccos(np.clip(k_xyz @ c_xyz, -1.0, 1.0))))
+    face_ang = np.arccos(np.clip(FACE_XYZ @ c_xyz, -1.0, 1.0))
+    cand = np.nonzero(face_ang <= VERTEX_ANGLE + half_diag + np.radians(0.5))[0]
+
+    # box outline samples, for the plane bounding box on each face
+    t = np.linspace(0.0, 1.0, 17)
+    s_lat = np.concatenate(
+        [np.full_like(t, lat_lo), np.full_like(t, lat_hi), lat_lo + t * (lat_hi - lat_lo),
+         lat_lo + t * (lat_hi - lat_lo)]
+    )
+    s_lon = np.concatenate(
+        [lon_lo + t * (lon_hi - lon_lo), lon_lo + t * (lon_hi - lon_lo),
+         np.full_like(t, lon_lo), np.full_like(t, lon_hi)]
+    )
+    s_lat = np.radians(s_lat)
+    s_lon = np.radians(s_lon)
+
+    out_cells, out_lat, out_lon = [], [], []
+    for f in cand:
+        f = int(f)
+        x, y = geo_to_hex2d_on_face(s_lat, s_lon, np.full(len(s_lat), f), res)
+        xmin, xmax = x.min() - 2.0, x.max() + 2.0
+        ymin, ymax = y.min() - 2.0, y.max() + 2.0
+        jj = np.arange(int(np.floor(ymin / SIN60)) - 1, int(np.ceil(ymax / SIN60)) + 2)
+        width = int(np.ceil(xmax - xmin)) + 4
+        i_start = np.floor(xmin + 0.5 * jj).astype(np.int64) - 1
+        ii = (i_start[:, None] + np.arange(width)[None, :]).ravel()
+        jj = np.repeat(jj, width)
+        ni, nj, nk = normalize(ii, jj, np.zeros_like(ii))
+        fa = np.full(len(ni), f, dtype=np.int64)
+        keep = _owned(fa, ni, nj, nk, res)
+        if not keep.any():
+            continue
+        ni, nj, nk, fa = ni[keep], nj[keep], nk[keep], fa[keep]
+        hx, hy = ijk_to_hex2d(ni, nj, nk)
+        lat, lng = hex2d_to_geo(hx, hy, fa, res)
+        lat = np.degrees(lat)
+        lng = np.degrees(lng)
+        inbox = (lat >= lat_lo) & (lat < lat_hi) & (lng >= lon_lo) & (lng <= lon_hi)
+        if not inbox.any():
+            continue
+        cells = face_ijk_to_cell(fa[inbox], ni[inbox], nj[inbox], nk[inbox], res)
+        out_cells.append(cells)
+        out_lat.append(lat[inbox])
+        out_lon.append(lng[inbox])
+    if not out_cells:
+        z = np.zeros(0)
+        return np.zeros(0, dtype=np.int64), z, z
+    return np.concatenate(out_cells), np.concatenate(out_lat), np.concatenate(out_lon)
