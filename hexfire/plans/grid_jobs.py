@@ -246,14 +246,14 @@ def _distinct_cells(df: DataFrame, *cols) -> DataFrame:
 
 
 def fires_near_deforestation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per month: all bronze fires, and those on or next to a deforested cell."""
+    """Per month: bronze fires with a cell, and those on or next to a deforested cell."""
     defo = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches"))
     near = defo.select(F.explode(grid_disk(CELL, 1)).alias(CELL)).distinct().withColumn("_near", F.lit(1))
-    fires = indexed_fires(spark, base_dir)
+    fires = fire_cells(spark, base_dir)
     tagged = fires.join(near, on=CELL, how="left")
     return tagged.groupBy(month_of(F.col("data_hora_gmt")).alias("month")).agg(
         F.count(F.lit(1)).alias("fires_total"),
-        F.count(F.when(F.col(CELL).isNotNull() & (F.col("_near") == 1), 1)).alias("fires_near"),
+        F.count(F.when(F.col("_near") == 1, 1)).alias("fires_near"),
     )
 
 
