@@ -521,14 +521,12 @@ def unpack(h):
 
 def _leading_nonzero(digits, res):
     """First non-zero digit among resolutions 1..res (0 if none)."""
-    n = digits.shape[0]
-    out = np.zeros(n, dtype=np.int64)
-    found = np.zeros(n, dtype=bool)
-    for r in range(MAX_RES):
-        active = (r < res) & ~found & (digits[:, r] != 0)
-        out = np.where(active, digits[:, r], out)
-        found |= active
-    return out
+    res = np.asarray(res)
+    cols = np.arange(MAX_RES)[None, :] < (res[..., None] if res.ndim else res)
+    nz = (digits != 0) & cols
+    idx = np.argmax(nz, axis=1)
+    lead = digits[np.arange(digits.shape[0]), idx]
+    return np.where(nz.any(axis=1), lead, 0)
 
 
 def _rotate_digits(digits, res, table, mask):
@@ -575,17 +573,22 @@ def face_ijk_to_cell(face, i, j, k, res):
     rot = FACE_IJK_ROT[face, ci, cj, ck]
     pent = BC_IS_PENT[bc]
 
-    if res > 0:
+    if res > 0 and pent.any():
         # pentagons: leave the deleted k-axes sub-sequence
         lead_k = pent & (_leading_nonzero(digits, res) == K_DIGIT)
         cw_off = (BC_CW_OFFSET[bc, 0] == face) | (BC_CW_OFFSET[bc, 1] == face)
         digits = _rotate_digits(digits, res, _ROT_CW, lead_k & cw_off)
         digits = _rotate_digits(digits, res, _ROT_CCW, lead_k & ~cw_off)
         for step in range(1, 6):
-            digits = _rotate_pent_ccw(digits, res, pent & (rot >= step))
-        hexa = ~pent
-        for step in range(1, 6):
-            digits = _rotate_digits(digits, res, _ROT_CCW, hexa & (rot >= step))
+            sel = pent & (rot >= step)
+            if sel.any():
+                digits = _rotate_pent_ccw(digits, res, sel)
+    if res > 0:
+        # hexagons: one table lookup per digit for the whole rotation
+        turn = np.where(pent, 0, rot)
+        if turn.any():
+            cols = np.arange(MAX_RES)[None, :] < res
+            digits = np.where(cols, ROT_CCW_N[turn[:, None], digits], digits)
     h = pack(res, bc, digits)
     return np.where(ok, h, -1)
 
@@ -741,19 +744,25 @@ def grid_disk(h, k: int):
 
     Neighbouring lattice points are taken in the plane of the face holding the cell
     centre, turned back into points on the sphere and re-indexed, so cells across a
-    face edge or next to a pentagon come out right.
+    face edge or next to a pentagon come out right.  All offsets of all cells are
+    converted in one vectorised pass.
     """
     h = np.asarray(h, dtype=np.int64)
     face, i, j, kk, res = cell_to_face_ijk(h)
     offs = hex_disk_offsets(k)
     n, m = len(h), len(offs)
-    out = np.full((n, m), -1, dtype=np.int64)
     x0, y0 = ijk_to_hex2d(i, j, kk)
-    for col, (a, b, _) in enumerate(offs):
-        ox, oy = ijk_to_hex2d(np.array([a]), np.array([b]), np.array([0]))
-        lat, lng = hex2d_to_geo(x0 + ox[0], y0 + oy[0], face, res)
-        out[:, col] = _geo_rad_to_cell(lat, lng, res)
-    return out
+    ox, oy = ijk_to_hex2d(offs[:, 0], offs[:, 1], offs[:, 2])
+    px = (x0[:, None] + ox[None, :]).ravel()
+    py = (y0[:, None] + oy[None, :]).ravel()
+    pf = np.repeat(face, m)
+    pr = np.repeat(res, m)
+    out = np.full(n * m, -1, dtype=np.int64)
+    for r in np.unique(res):
+        sel = pr == r
+        lat, lng = hex2d_to_geo(px[sel], py[sel], pf[sel], int(r))
+        out[sel] = _geo_rad_to_cell(lat, lng, np.full(int(sel.sum()), r))
+    return out.reshape(n, m)
 
 
 def _geo_rad_to_cell(lat, lng, res_arr):
@@ -810,6 +819,56 @@ def _owned(face, i, j, k, res):
     return (s < max_dim) | (on_edge & (zeros == 1) & edge_ok) | (on_edge & (zeros == 2) & vert_ok)
 
 
+
+def _rows_in_outline(x, y, margin):
+    """Axial lattice points (i, j) covering a closed outline in the plane, row by row.
+
+    For each lattice row the outline's x-extent on that row (widened by ``margin``
+    units) is enumerated, so a long thin strip at any angle costs about its area.
+    """
+    ymin, ymax = y.min() - margin, y.max() + margin
+    j = np.arange(int(np.floor(ymin / SIN60)) - 1, int(np.ceil(ymax / SIN60)) + 2)
+    yr = j * SIN60
+    x1, y1 = x, y
+    x2, y2 = np.roll(x, -1), np.roll(y, -1)
+    lo_x = np.full(len(j), np.inf)
+    hi_x = np.full(len(j), -np.inf)
+    step = 4096
+    for a in range(0, len(x1), step):
+        ex1, ey1, ex2, ey2 = x1[a : a + step], y1[a : a + step], x2[a : a + step], y2[a : a + step]
+        # edges within margin of the row: take the x of the segment clamped to the row band
+        e_lo = np.minimum(ey1, ey2) - margin
+        e_hi = np.maximum(ey1, ey2) + margin
+        hit = (yr[:, None] >= e_lo[None, :]) & (yr[:, None] <= e_hi[None, :])
+        xs_lo = np.minimum(ex1, ex2)[None, :]
+        xs_hi = np.maximum(ex1, ex2)[None, :]
+        lo_x = np.minimum(lo_x, np.where(hit, xs_lo, np.inf).min(axis=1))
+        hi_x = np.maximum(hi_x, np.where(hit, xs_hi, -np.inf).max(axis=1))
+    # rows strictly inside the outline but between edges: fill from neighbours
+    ok = np.isfinite(lo_x)
+    if not ok.any():
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    inside = _rows_inside(yr, x, y)
+    lo_x = np.where(ok, lo_x, np.inf)
+    hi_x = np.where(ok, hi_x, -np.inf)
+    for r in np.nonzero(inside & ~ok)[0]:
+        lo_x[r], hi_x[r] = x.min(), x.max()
+    keep = np.isfinite(lo_x)
+    j = j[keep]
+    lo_x = lo_x[keep] - margin
+    hi_x = hi_x[keep] + margin
+    start = np.floor(lo_x + 0.5 * j).astype(np.int64) - 1
+    stop = np.ceil(hi_x + 0.5 * j).astype(np.int64) + 1
+    counts = np.maximum(stop - start + 1, 0)
+    jj = np.repeat(j, counts)
+    offs = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    ii = np.repeat(start, counts) + offs
+    return ii, jj
+
+
+def _rows_inside(yr, x, y):
+    return (yr >= y.min()) & (yr <= y.max())
+
 def centres_in_box(lon_lo, lon_hi, lat_lo, lat_hi, res):
     """Cells whose centre lies in [lat_lo, lat_hi) x [lon_lo, lon_hi], in degrees.
 
@@ -827,15 +886,18 @@ def centres_in_box(lon_lo, lon_hi, lat_lo, lat_hi, res):
     face_ang = np.arccos(np.clip(FACE_XYZ @ c_xyz, -1.0, 1.0))
     cand = np.nonzero(face_ang <= VERTEX_ANGLE + half_diag + np.radians(0.5))[0]
 
-    # box outline samples, for the plane bounding box on each face
-    t = np.linspace(0.0, 1.0, 17)
+    # box outline, sampled densely enough that chords stay within a cell of the curve
+    n_lon = int(min(4000, max(9, np.ceil((lon_hi - lon_lo) / 0.02))))
+    n_lat = int(min(4000, max(9, np.ceil((lat_hi - lat_lo) / 0.02))))
+    t_lon = np.linspace(0.0, 1.0, n_lon)
+    t_lat = np.linspace(0.0, 1.0, n_lat)
     s_lat = np.concatenate(
-        [np.full_like(t, lat_lo), np.full_like(t, lat_hi), lat_lo + t * (lat_hi - lat_lo),
-         lat_lo + t * (lat_hi - lat_lo)]
+        [np.full_like(t_lon, lat_lo), lat_lo + t_lat * (lat_hi - lat_lo),
+         np.full_like(t_lon, lat_hi), lat_hi - t_lat * (lat_hi - lat_lo)]
     )
     s_lon = np.concatenate(
-        [lon_lo + t * (lon_hi - lon_lo), lon_lo + t * (lon_hi - lon_lo),
-         np.full_like(t, lon_lo), np.full_like(t, lon_hi)]
+        [lon_lo + t_lon * (lon_hi - lon_lo), np.full_like(t_lat, lon_hi),
+         lon_hi - t_lon * (lon_hi - lon_lo), np.full_like(t_lat, lon_lo)]
     )
     s_lat = np.radians(s_lat)
     s_lon = np.radians(s_lon)
@@ -844,13 +906,9 @@ def centres_in_box(lon_lo, lon_hi, lat_lo, lat_hi, res):
     for f in cand:
         f = int(f)
         x, y = geo_to_hex2d_on_face(s_lat, s_lon, np.full(len(s_lat), f), res)
-        xmin, xmax = x.min() - 2.0, x.max() + 2.0
-        ymin, ymax = y.min() - 2.0, y.max() + 2.0
-        jj = np.arange(int(np.floor(ymin / SIN60)) - 1, int(np.ceil(ymax / SIN60)) + 2)
-        width = int(np.ceil(xmax - xmin)) + 4
-        i_start = np.floor(xmin + 0.5 * jj).astype(np.int64) - 1
-        ii = (i_start[:, None] + np.arange(width)[None, :]).ravel()
-        jj = np.repeat(jj, width)
+        ii, jj = _rows_in_outline(x, y, margin=2.0)
+        if len(ii) == 0:
+            continue
         ni, nj, nk = normalize(ii, jj, np.zeros_like(ii))
         fa = np.full(len(ni), f, dtype=np.int64)
         keep = _owned(fa, ni, nj, nk, res)

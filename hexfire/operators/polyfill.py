@@ -100,7 +100,7 @@ def split_pieces(text, res: int, band_deg: float | None = None):
             (
                 int(seg_band),
                 float(max(lat_lo, ymin_all)) if band_deg is None else float(lat_lo),
-                float(lat_hi),
+                float(min(lat_hi, np.nextafter(ymax_all, np.inf))) if band_deg is None else float(lat_hi),
                 float(ex.min()),
                 float(ex.max()),
                 x1[seg],
@@ -195,6 +195,62 @@ def _fill_piece(row, res):
     return cells[inside]
 
 
+SMALL_DISK_K = 10
+
+
+def _small_pieces_cells(rows, res):
+    """Cells of many small pieces at once: one grid disk around each piece's centre cell.
+
+    Every centre inside a piece's box lies within the disk, whose radius is taken from
+    the local spacing of cell centres; the disks of all pieces are built and projected
+    in one vectorised pass, then each piece keeps the centres in its box and polygon.
+    Returns a list of cell arrays (or None where the disk would be too large).
+    """
+    lon_c = np.array([(r["lon_lo"] + r["lon_hi"]) / 2 for r in rows])
+    lat_c = np.array([(r["lat_lo"] + r["lat_hi"]) / 2 for r in rows])
+    c0 = grid.geo_to_cell(lat_c, lon_c, res)
+    ring = grid.grid_disk(c0, 1)
+    rlat, rlon = grid.cell_to_geo(ring.ravel())
+    rlat = rlat.reshape(ring.shape)
+    rlon = rlon.reshape(ring.shape)
+    clat, clon = grid.cell_to_geo(c0)
+    dy = rlat - clat[:, None]
+    dx = (rlon - clon[:, None]) * np.cos(np.radians(clat))[:, None]
+    d = np.hypot(dx, dy)
+    spacing = np.where(d > 0, d, np.inf).min(axis=1)
+    half_w = np.array([(r["lon_hi"] - r["lon_lo"]) / 2 for r in rows]) * np.cos(np.radians(lat_c))
+    half_h = np.array([(r["lat_hi"] - r["lat_lo"]) / 2 for r in rows])
+    reach = np.hypot(half_w, half_h) + spacing
+    k = np.ceil(reach / (0.8 * spacing)).astype(np.int64) + 1
+    out = [None] * len(rows)
+    for kk in np.unique(k[k <= SMALL_DISK_K]):
+        idx = np.nonzero(k == kk)[0]
+        disk = grid.grid_disk(c0[idx], int(kk))
+        dlat, dlon = grid.cell_to_geo(np.where(disk >= 0, disk, c0[idx][:, None]).ravel())
+        dlat = dlat.reshape(disk.shape)
+        dlon = dlon.reshape(disk.shape)
+        for pos, i in enumerate(idx):
+            r = rows[i]
+            cells, la, lo = disk[pos], dlat[pos], dlon[pos]
+            keep = (
+                (cells >= 0)
+                & (la >= r["lat_lo"]) & (la < r["lat_hi"])
+                & (lo >= r["lon_lo"]) & (lo <= r["lon_hi"])
+            )
+            if keep.any():
+                cells, first = np.unique(cells[keep], return_index=True)
+                la, lo = la[keep][first], lo[keep][first]
+                inside = geo.points_in_polygon(
+                    lo, la,
+                    np.asarray(r["x1"]), np.asarray(r["y1"]), np.asarray(r["x2"]), np.asarray(r["y2"]),
+                    np.asarray(r["part"], dtype=np.int32),
+                )
+                out[i] = cells[inside]
+            else:
+                out[i] = np.zeros(0, dtype=np.int64)
+    return out
+
+
 def fill_pieces(pieces: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
     """Cells of every piece: rows (_gk1, _gk2, h3_10_id)."""
 
@@ -202,8 +258,14 @@ def fill_pieces(pieces: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
         acc1, acc2, accc = [], [], []
         size = 0
         for batch in batches:
-            for row in batch.to_pylist():
-                cells = _fill_piece(row, res)
+            rows = batch.to_pylist()
+            small = [r for r in rows if max(r["lon_hi"] - r["lon_lo"], r["lat_hi"] - r["lat_lo"]) < 0.01]
+            results = list(zip(small, _small_pieces_cells(small, res))) if small else []
+            rest = [r for r in rows if max(r["lon_hi"] - r["lon_lo"], r["lat_hi"] - r["lat_lo"]) >= 0.01]
+            rest += [r for r, c in results if c is None]
+            results = [(r, c) for r, c in results if c is not None]
+            results += [(r, _fill_piece(r, res)) for r in rest]
+            for row, cells in results:
                 if len(cells):
                     acc1.append(np.full(len(cells), row["_gk1"], dtype=np.int64))
                     acc2.append(np.full(len(cells), row["_gk2"], dtype=np.int32))

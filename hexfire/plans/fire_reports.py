@@ -115,8 +115,9 @@ def swapped_coordinate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return swapped_coordinates(raw_fires(spark, base_dir))
 
 
-def quarantine_reason(lat=F.col("lat"), lon=F.col("lon"), ts=F.col("data_hora_gmt")):
+def quarantine_reason(lat="lat", lon="lon", ts="data_hora_gmt"):
     """Why a raw fire row cannot be used (first rule that applies), or null."""
+    lat, lon, ts = F.col(lat), F.col(lon), F.col(ts)
     missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
     out_of_range = (F.abs(lat) > 90) | (F.abs(lon) > 180)
     return (
