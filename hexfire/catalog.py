@@ -65,3 +65,19 @@ def replace_from_self(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace only the partitions of a partitioned table that the rows fall in.
+
+    The dynamic overwrite mode is set on the DataFrame's own session, which inside a
+    streaming ``foreachBatch`` is not the session that started the query.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(key, previous)
