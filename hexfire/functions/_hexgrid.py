@@ -740,6 +740,34 @@ def hex_disk_offsets(k: int):
 
 
 def grid_disk(h, k: int):
+    """Cells within grid distance k of each cell, as an (n, m) array.
+
+    Neighbours are lattice offsets on the face holding the cell centre, indexed
+    directly (the lattice of a face continues across its edges, which is how points
+    near an edge are indexed too).  Rows whose cell or a neighbour lies in a pentagon
+    base cell, where the lattice has a gap, go through :func:`grid_disk_geometric`.
+    """
+    h = np.asarray(h, dtype=np.int64)
+    face, i, j, kk, res = cell_to_face_ijk(h)
+    offs = hex_disk_offsets(k)
+    n, m = len(h), len(offs)
+    out = np.full((n, m), -1, dtype=np.int64)
+    for r in np.unique(res):
+        sel = np.nonzero(res == r)[0]
+        ni = (i[sel][:, None] + offs[None, :, 0]).ravel()
+        nj = (j[sel][:, None] + offs[None, :, 1]).ravel()
+        nk = (kk[sel][:, None] + offs[None, :, 2]).ravel()
+        cells = face_ijk_to_cell(np.repeat(face[sel], m), ni, nj, nk, int(r))
+        out[sel] = cells.reshape(len(sel), m)
+    _, bc_h, _ = unpack(h)
+    _, bc_n, _ = unpack(np.where(out >= 0, out, 0))
+    bad = BC_IS_PENT[bc_h] | (BC_IS_PENT[bc_n] | (out < 0)).any(axis=1)
+    if bad.any():
+        out[bad] = grid_disk_geometric(h[bad], k)
+    return out
+
+
+def grid_disk_geometric(h, k: int):
     """Cells within grid distance k of each cell, as an (n, m) array (-1 padded).
 
     Neighbouring lattice points are taken in the plane of the face holding the cell

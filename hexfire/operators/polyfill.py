@@ -313,15 +313,18 @@ def fill_polygons(
     geometry: str = "geometry",
     res: int = DEFAULT_RES,
     cell_col: str = "h3_10_id",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """One row per feature row and covered cell: all feature columns plus the cell id.
+    """One row per feature row and covered cell: the feature's columns plus the cell id.
 
     Features whose geometry is null, empty, malformed or not polygonal, and features
     holding no cell centre, give no rows.  Identical feature rows each get the cells.
+    ``keep`` limits the feature columns carried to the output (the geometry text is
+    then not copied onto every cell).
     """
-    cols = features.columns
+    cols = list(keep) if keep is not None else features.columns
     cells = geometry_cells(features, geometry, res)
-    keyed = features.select("*", *geometry_keys(geometry))
+    keyed = features.select(*cols, *geometry_keys(geometry))
     out = keyed.join(cells, on=list(KEY_COLS), how="inner")
     return out.select(*[F.col(c) for c in cols], F.col("h3_10_id").alias(cell_col))
 

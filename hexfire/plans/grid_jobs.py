@@ -15,7 +15,7 @@ from hexfire.functions.cells import cell_centre, cell_label, cell_parent, grid_d
 from hexfire.operators import gold as G
 from hexfire.operators.connected import label_components
 from hexfire.operators.fires import month_of
-from hexfire.operators.polyfill import fill_polygons, polygon_cell_arrays, touching_cells
+from hexfire.operators.polyfill import fill_polygons, geometry_cells, polygon_cell_arrays, touching_cells
 from hexfire.plans.fire_reports import bronze
 from hexfire.sources.tables import read_table
 
@@ -48,9 +48,17 @@ def fire_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return indexed_fires(spark, base_dir).where(F.col(CELL).isNotNull())
 
 
-def layer_cells(spark: SparkSession, base_dir: str, layer: str) -> DataFrame:
-    """A polygon layer filled with cells: every column plus ``h3_10_id``."""
-    return fill_polygons(read_table(spark, base_dir, layer))
+def layer_cell_ids(spark: SparkSession, base_dir: str, layer: str) -> DataFrame:
+    """Cells covered by any feature of a layer (one row per distinct geometry and cell).
+
+    Enough for presence flags: no feature columns are joined back to the cells.
+    """
+    return geometry_cells(read_table(spark, base_dir, layer)).select(CELL)
+
+
+def layer_cells(spark: SparkSession, base_dir: str, layer: str, keep: list[str] | None = None) -> DataFrame:
+    """A polygon layer filled with cells: its columns (or only ``keep``) plus ``h3_10_id``."""
+    return fill_polygons(read_table(spark, base_dir, layer), keep=keep)
 
 
 # ---------------------------------------------------------------------------- silver
@@ -85,8 +93,8 @@ def index_deforestation(spark: SparkSession, base_dir: str, namespace: str | Non
 
 
 def subdistrict_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fill_polygons(read_table(spark, base_dir, "subdistricts")).select(
-        "cd_subdist", "cd_dist", "cd_mun", "sigla_uf", CELL
+    return fill_polygons(
+        read_table(spark, base_dir, "subdistricts"), keep=["cd_subdist", "cd_dist", "cd_mun", "sigla_uf"]
     )
 
 
@@ -99,7 +107,7 @@ def index_subdistricts(spark: SparkSession, base_dir: str, namespace: str | None
 
 def mask_cells(features: DataFrame, column: str, value) -> DataFrame:
     """One-column mask of the cells of the features with column == value (not de-duplicated)."""
-    return fill_polygons(features.where(F.col(column) == F.lit(value))).select(CELL)
+    return fill_polygons(features.where(F.col(column) == F.lit(value)), keep=[])
 
 
 def territory_mask(
@@ -247,7 +255,7 @@ def _distinct_cells(df: DataFrame, *cols) -> DataFrame:
 
 def fires_near_deforestation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: bronze fires with a cell, and those on or next to a deforested cell."""
-    defo = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches"))
+    defo = _distinct_cells(layer_cell_ids(spark, base_dir, "deforestation_patches"))
     near = defo.select(F.explode(grid_disk(CELL, 1)).alias(CELL)).distinct().withColumn("_near", F.lit(1))
     fires = fire_cells(spark, base_dir)
     tagged = fires.join(near, on=CELL, how="left")
@@ -259,7 +267,7 @@ def fires_near_deforestation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deforestation_cells_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct cleared cells per detection year, and those first cleared that year."""
-    cy = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches"), "year")
+    cy = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches", ["year"]), "year")
     cells = cy.groupBy("year").agg(F.count(F.lit(1)).alias("cells"))
     first = cy.groupBy(CELL).agg(F.min("year").alias("year")).groupBy("year").agg(F.count(F.lit(1)).alias("first_cells"))
     out = cells.join(first, on="year", how="left")
@@ -268,8 +276,8 @@ def deforestation_cells_by_year(spark: SparkSession, base_dir: str) -> DataFrame
 
 def deforestation_in_territories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deforested cells inside each indigenous territory per detection year."""
-    terr = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands"), "terrai_cod")
-    defo = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches"), "year")
+    terr = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands", ["terrai_cod"]), "terrai_cod")
+    defo = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches", ["year"]), "year")
     return (
         terr.join(defo, on=CELL)
         .groupBy("terrai_cod", "year")
@@ -281,7 +289,7 @@ def deforestation_in_territories(spark: SparkSession, base_dir: str) -> DataFram
 def fire_after_deforestation(spark: SparkSession, base_dir: str, fire_year: int = 2024) -> DataFrame:
     """Cells cleared before the fire year that burned in it, with first clearing and fire."""
     defo = (
-        _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches"), "year")
+        _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches", ["year"]), "year")
         .where(F.col("year") < fire_year)
         .groupBy(CELL)
         .agg(F.min("year").cast("int").alias("first_clearing_year"))
@@ -295,7 +303,7 @@ def fire_after_deforestation(spark: SparkSession, base_dir: str, fire_year: int
 def fires_in_conservation_units_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze fires inside conservation units per unit category, through grid cells."""
     units = read_table(spark, base_dir, "conservation_units")
-    cat_cells = _distinct_cells(fill_polygons(units), "categoria")
+    cat_cells = _distinct_cells(fill_polygons(units, keep=["categoria"]), "categoria")
     fires = fire_cells(spark, base_dir).select(CELL)
     hits = fires.join(cat_cells, on=CELL).groupBy("categoria").agg(
         F.count(F.lit(1)).alias("fire_count"), F.count_distinct(CELL).alias("distinct_cells")
@@ -325,9 +333,9 @@ def subdistrict_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.cell_profile(
         G.fires_per_cell(indexed_fires(spark, base_dir)),
-        layer_cells(spark, base_dir, "deforestation_patches"),
-        layer_cells(spark, base_dir, "conservation_units"),
-        layer_cells(spark, base_dir, "indigenous_lands"),
+        layer_cell_ids(spark, base_dir, "deforestation_patches"),
+        layer_cell_ids(spark, base_dir, "conservation_units"),
+        layer_cell_ids(spark, base_dir, "indigenous_lands"),
     )
 
 
@@ -477,16 +485,30 @@ def scores_by_subdistrict(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def territory_fire_pressure(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    """Fires inside each territory and in a ring of cells around it, and cleared cells."""
-    terr = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands"), "terrai_cod")
-    ring = (
-        terr.select("terrai_cod", F.explode(grid_disk(CELL, k)).alias(CELL))
+def territory_ring(terr: DataFrame, k: int) -> DataFrame:
+    """Cells within grid distance k of a territory's cells but outside it.
+
+    Only boundary cells (those with a neighbour outside the territory) can reach the
+    ring, so the k-disk is taken around them alone; interior cells only need a 1-disk.
+    """
+    nbrs = terr.select("terrai_cod", F.col(CELL).alias("_src"), F.explode(grid_disk(CELL, 1)).alias(CELL))
+    outside = nbrs.join(terr, on=["terrai_cod", CELL], how="left_anti")
+    boundary = outside.select("terrai_cod", F.col("_src").alias(CELL)).distinct()
+    if k == 1:
+        return outside.select("terrai_cod", CELL).distinct()
+    return (
+        boundary.select("terrai_cod", F.explode(grid_disk(CELL, k)).alias(CELL))
         .distinct()
         .join(terr, on=["terrai_cod", CELL], how="left_anti")
     )
+
+
+def territory_fire_pressure(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """Fires inside each territory and in a ring of cells around it, and cleared cells."""
+    terr = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands", ["terrai_cod"]), "terrai_cod")
+    ring = territory_ring(terr, k)
     fires = fire_cells(spark, base_dir).groupBy(CELL).agg(F.count(F.lit(1)).alias("n"))
-    defo = _distinct_cells(layer_cells(spark, base_dir, "deforestation_patches")).withColumn("_d", F.lit(1))
+    defo = _distinct_cells(layer_cell_ids(spark, base_dir, "deforestation_patches")).withColumn("_d", F.lit(1))
     inside = (
         terr.join(fires, on=CELL, how="left")
         .join(defo, on=CELL, how="left")
@@ -517,9 +539,9 @@ def score_history_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(G.non_negative(F.col("risco_fogo"))).alias("_risk"),
     )
     flags = G.layer_flags(
-        layer_cells(spark, base_dir, "deforestation_patches"),
-        layer_cells(spark, base_dir, "conservation_units"),
-        layer_cells(spark, base_dir, "indigenous_lands"),
+        layer_cell_ids(spark, base_dir, "deforestation_patches"),
+        layer_cell_ids(spark, base_dir, "conservation_units"),
+        layer_cell_ids(spark, base_dir, "indigenous_lands"),
     )
     j = per.join(flags, on=CELL, how="left")
     dias = F.coalesce(F.col("_dias"), F.lit(0)).cast("int")
