@@ -897,6 +897,68 @@ def _rows_in_outline(x, y, margin):
 def _rows_inside(yr, x, y):
     return (yr >= y.min()) & (yr <= y.max())
 
+
+def _box_faces_and_outline(lon_lo, lon_hi, lat_lo, lat_hi):
+    """Faces whose triangle may meet a box, and the box outline (radians) for projection."""
+    clat = np.radians((lat_lo + lat_hi) / 2.0)
+    clon = np.radians((lon_lo + lon_hi) / 2.0)
+    corners_lat = np.radians(np.array([lat_lo, lat_lo, lat_hi, lat_hi]))
+    corners_lon = np.radians(np.array([lon_lo, lon_hi, lon_lo, lon_hi]))
+    c_xyz = geo_to_xyz(np.array([clat]), np.array([clon]))[0]
+    k_xyz = geo_to_xyz(corners_lat, corners_lon)
+    half_diag = float(np.max(np.arccos(np.clip(k_xyz @ c_xyz, -1.0, 1.0))))
+    face_ang = np.arccos(np.clip(FACE_XYZ @ c_xyz, -1.0, 1.0))
+    cand = np.nonzero(face_ang <= VERTEX_ANGLE + half_diag + np.radians(0.5))[0]
+    n_lon = int(min(4000, max(9, np.ceil((lon_hi - lon_lo) / 0.02))))
+    n_lat = int(min(4000, max(9, np.ceil((lat_hi - lat_lo) / 0.02))))
+    t_lon = np.linspace(0.0, 1.0, n_lon)
+    t_lat = np.linspace(0.0, 1.0, n_lat)
+    s_lat = np.concatenate(
+        [np.full_like(t_lon, lat_lo), lat_lo + t_lat * (lat_hi - lat_lo),
+         np.full_like(t_lon, lat_hi), lat_hi - t_lat * (lat_hi - lat_lo)]
+    )
+    s_lon = np.concatenate(
+        [lon_lo + t_lon * (lon_hi - lon_lo), np.full_like(t_lat, lon_hi),
+         lon_hi - t_lon * (lon_hi - lon_lo), np.full_like(t_lat, lon_lo)]
+    )
+    return cand, np.radians(s_lat), np.radians(s_lon)
+
+
+def centres_in_boxes(boxes, res):
+    """Lattice centres of many boxes at once: (box index, face, i, j, k, lat, lon).
+
+    Enumeration is per box; ownership, projection to the sphere and the box test run
+    once over all boxes' points.  Cell ids are left to the caller (see
+    :func:`face_ijk_to_cell`), so points can be filtered further before paying for them.
+    """
+    idx_parts, f_parts, i_parts, j_parts = [], [], [], []
+    for b, (lon_lo, lon_hi, lat_lo, lat_hi) in enumerate(boxes):
+        cand, s_lat, s_lon = _box_faces_and_outline(lon_lo, lon_hi, lat_lo, lat_hi)
+        for f in cand:
+            f = int(f)
+            x, y = geo_to_hex2d_on_face(s_lat, s_lon, np.full(len(s_lat), f), res)
+            ii, jj = _rows_in_outline(x, y, margin=2.0)
+            if len(ii):
+                idx_parts.append(np.full(len(ii), b, dtype=np.int64))
+                f_parts.append(np.full(len(ii), f, dtype=np.int64))
+                i_parts.append(ii)
+                j_parts.append(jj)
+    if not idx_parts:
+        z = np.zeros(0, dtype=np.int64)
+        return z, z, z, z, z, np.zeros(0), np.zeros(0)
+    bi = np.concatenate(idx_parts)
+    fa = np.concatenate(f_parts)
+    ni, nj, nk = normalize(np.concatenate(i_parts), np.concatenate(j_parts), 0)
+    keep = _owned(fa, ni, nj, nk, res)
+    bi, fa, ni, nj, nk = bi[keep], fa[keep], ni[keep], nj[keep], nk[keep]
+    hx, hy = ijk_to_hex2d(ni, nj, nk)
+    lat, lng = hex2d_to_geo(hx, hy, fa, res)
+    lat = np.degrees(lat)
+    lng = np.degrees(lng)
+    b = np.asarray(boxes, dtype=np.float64).reshape(-1, 4)
+    inbox = (lat >= b[bi, 2]) & (lat < b[bi, 3]) & (lng >= b[bi, 0]) & (lng <= b[bi, 1])
+    return bi[inbox], fa[inbox], ni[inbox], nj[inbox], nk[inbox], lat[inbox], lng[inbox]
+
 def centres_in_box(lon_lo, lon_hi, lat_lo, lat_hi, res):
     """Cells whose centre lies in [lat_lo, lat_hi) x [lon_lo, lon_hi], in degrees.
 

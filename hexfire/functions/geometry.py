@@ -138,30 +138,33 @@ def _check_nesting(tree, kind):
         node = node[0]
 
 
-def invalid_reason(text):
-    """Why a feature geometry cannot be filled, or None when it can."""
+def _checked(text):
+    """(reason, parts): reason is None and parts the polygon parts when fillable."""
     if text is None:
-        return "null"
+        return "null", None
     try:
         kind, parts = parse_wkt(text)
     except WktError:
-        return "malformed"
+        return "malformed", None
     if parts is None:
-        return "empty"
+        return "empty", None
     if kind not in _POLYGONAL:
-        return "not_polygon"
+        return "not_polygon", None
     for rings in parts:
         for ring in rings:
             if (np.abs(ring[:, 0]) > 180.0).any() or (np.abs(ring[:, 1]) > 90.0).any():
-                return "out_of_range"
-    return None
+                return "out_of_range", None
+    return None, parts
+
+
+def invalid_reason(text):
+    """Why a feature geometry cannot be filled, or None when it can."""
+    return _checked(text)[0]
 
 
 def polygon_parts(text):
     """Parts of a fillable polygon or multipolygon, or None if it cannot be filled."""
-    if invalid_reason(text) is not None:
-        return None
-    return parse_wkt(text)[1]
+    return _checked(text)[1]
 
 
 def edges_of(parts):

@@ -83,6 +83,13 @@ def split_pieces(text, res: int, band_deg: float | None = None):
         origin = 0.0
     b_lo = np.floor((ylo - origin) / h).astype(np.int64)
     b_hi = np.floor((yhi - origin) / h).astype(np.int64)
+    if band_deg is None and b_hi.max() == 0:
+        # the whole polygon fits in one band: one piece with every edge
+        xs = np.concatenate([x1, x2])
+        return [
+            (0, ymin_all, float(np.nextafter(ymax_all, np.inf)), float(xs.min()), float(xs.max()),
+             x1, y1, x2, y2, part.astype(np.int32))
+        ]
     counts = b_hi - b_lo + 1
     idx = np.repeat(np.arange(len(x1)), counts)
     starts = np.repeat(np.cumsum(counts) - counts, counts)
@@ -251,6 +258,28 @@ def _small_pieces_cells(rows, res):
     return out
 
 
+def _fill_many(rows, res):
+    """Cells of several pieces, with projection and id conversion done in one pass."""
+    boxes = [(r["lon_lo"], r["lon_hi"], r["lat_lo"], r["lat_hi"]) for r in rows]
+    bi, fa, ni, nj, nk, lat, lon = grid.centres_in_boxes(boxes, res)
+    order = np.argsort(bi, kind="stable")
+    bi, fa, ni, nj, nk, lat, lon = (a[order] for a in (bi, fa, ni, nj, nk, lat, lon))
+    bounds = np.searchsorted(bi, np.arange(len(rows) + 1))
+    inside = np.zeros(len(bi), dtype=bool)
+    for p, r in enumerate(rows):
+        a, b = bounds[p], bounds[p + 1]
+        if b > a:
+            inside[a:b] = geo.points_in_polygon(
+                lon[a:b], lat[a:b],
+                np.asarray(r["x1"]), np.asarray(r["y1"]), np.asarray(r["x2"]), np.asarray(r["y2"]),
+                np.asarray(r["part"], dtype=np.int32),
+            )
+    cells = grid.face_ijk_to_cell(fa[inside], ni[inside], nj[inside], nk[inside], res)
+    kept = bi[inside]
+    split = np.searchsorted(kept, np.arange(len(rows) + 1))
+    return [cells[split[p] : split[p + 1]] for p in range(len(rows))]
+
+
 def fill_pieces(pieces: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
     """Cells of every piece: rows (_gk1, _gk2, h3_10_id)."""
 
@@ -264,7 +293,9 @@ def fill_pieces(pieces: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
             rest = [r for r in rows if max(r["lon_hi"] - r["lon_lo"], r["lat_hi"] - r["lat_lo"]) >= 0.01]
             rest += [r for r, c in results if c is None]
             results = [(r, c) for r, c in results if c is not None]
-            results += [(r, _fill_piece(r, res)) for r in rest]
+            for start in range(0, len(rest), 64):
+                chunk = rest[start : start + 64]
+                results += list(zip(chunk, _fill_many(chunk, res)))
             for row, cells in results:
                 if len(cells):
                     acc1.append(np.full(len(cells), row["_gk1"], dtype=np.int64))
