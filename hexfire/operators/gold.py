@@ -7,10 +7,15 @@ overlapping features from multiplying rows and keeps every shuffle map-side comb
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from hexfire.functions.cells import cell_of
+from hexfire.functions import _hexgrid as grid
 from hexfire.functions.scores import critical_score, impact_score
 
 CELL = "h3_10_id"
@@ -26,11 +31,42 @@ PROFILE_COLUMNS = [
     "risco_fogo",
 ]
 GOLD_COLUMNS = PROFILE_COLUMNS + ["impact_score", "critical_score"]
+# fire columns the scores read
+SCORE_INPUTS = ["numero_dias_sem_chuva", "risco_fogo"]
+
 
+def index_points(
+    fires: DataFrame,
+    res: int = 10,
+    cell_col: str = CELL,
+    columns: list[str] | None = None,
+    drop_missing: bool = False,
+) -> DataFrame:
+    """Fire rows plus the cell holding (lon, lat); null for unusable coordinates.
 
-def index_points(fires: DataFrame, res: int = 10, cell_col: str = CELL) -> DataFrame:
-    """Every fire row plus the cell holding (lon, lat); null for unusable coordinates."""
-    return fires.withColumn(cell_col, cell_of(F.col("lon"), F.col("lat"), res))
+    Runs as one ``mapInArrow`` pass, so the cell is computed exactly once per row even
+    when later filters or join keys test it (a scalar UDF would be re-evaluated below
+    such filters).  ``columns`` limits the columns carried through (lat and lon are
+    always read); ``drop_missing`` drops rows without a cell in the same pass.
+    """
+    cols = list(columns) if columns is not None else list(fires.columns)
+    needed = cols + [c for c in ("lat", "lon") if c not in cols]
+    src = fires.select(*needed)
+    out_schema = StructType(list(src.schema.fields) + [StructField(cell_col, LongType(), True)])
+    keep_idx = [needed.index(c) for c in cols] + [len(needed)]
+
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lat = batch.column("lat").to_numpy(zero_copy_only=False).astype(np.float64)
+            lon = batch.column("lon").to_numpy(zero_copy_only=False).astype(np.float64)
+            h = grid.geo_to_cell(lat, lon, res)
+            out = batch.append_column(cell_col, pa.array(h, type=pa.int64(), mask=h < 0))
+            if drop_missing:
+                out = out.filter(pa.array(h >= 0))
+            yield out
+
+    indexed = src.mapInArrow(add_cells, out_schema)
+    return indexed.select(*[indexed.columns[i] for i in keep_idx])
 
 
 def non_negative(c: Column) -> Column:

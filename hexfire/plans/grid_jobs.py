@@ -38,14 +38,18 @@ def _ns(spark: SparkSession, base_dir: str, namespace: str | None) -> str:
 # ---------------------------------------------------------------------------- inputs
 
 
+FIRE_MEASURES = ["data_hora_gmt", "numero_dias_sem_chuva", "risco_fogo", "frp", "municipio_id"]
+
+
 def indexed_fires(spark: SparkSession, base_dir: str, first="2024-01", end="2024-12") -> DataFrame:
-    """Bronze fires with their resolution-10 cell (null for unusable coordinates)."""
+    """Bronze fires, every column, with their resolution-10 cell (null when unusable)."""
     return G.index_points(bronze(spark, base_dir, first, end))
 
 
-def fire_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Indexed bronze fires that have a cell."""
-    return indexed_fires(spark, base_dir).where(F.col(CELL).isNotNull())
+def fire_cells(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Bronze fires that have a cell: the cell plus a few measure columns."""
+    cols = FIRE_MEASURES if columns is None else columns
+    return G.index_points(bronze(spark, base_dir), columns=cols, drop_missing=True)
 
 
 def layer_cell_ids(spark: SparkSession, base_dir: str, layer: str) -> DataFrame:
@@ -332,7 +336,7 @@ def subdistrict_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.cell_profile(
-        G.fires_per_cell(indexed_fires(spark, base_dir)),
+        G.fires_per_cell(fire_cells(spark, base_dir)),
         layer_cell_ids(spark, base_dir, "deforestation_patches"),
         layer_cell_ids(spark, base_dir, "conservation_units"),
         layer_cell_ids(spark, base_dir, "indigenous_lands"),
@@ -341,7 +345,7 @@ def profile_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fires_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per burning cell: fires, largest dry days and highest fire risk."""
-    return G.fires_per_cell(indexed_fires(spark, base_dir))
+    return G.fires_per_cell(fire_cells(spark, base_dir))
 
 
 def cell_profile(spark: SparkSession, base_dir: str) -> DataFrame:
