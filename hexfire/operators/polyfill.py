@@ -388,14 +388,12 @@ def _fillable(geometry: str):
     return ok(F.col(geometry))
 
 
-def touching_cells(features: DataFrame, geometry: str = "geometry", res: int = DEFAULT_RES) -> DataFrame:
-    """Cells a polygon touches: centre-in-polygon cells plus the cells its outline crosses.
+def outline_cells(features: DataFrame, geometry: str = "geometry", res: int = DEFAULT_RES) -> DataFrame:
+    """Cells the outline of each distinct geometry passes through: (_gk1, _gk2, h3_10_id).
 
-    The outline is sampled at a fifth of the cell edge length, so a patch smaller than a
-    cell still yields the cell(s) it lies in.
+    The outline is sampled at an eighth of the cell spacing, so every cell the outline
+    crosses is found or is next to a found one.  Work grows with the perimeter only.
     """
-    cols = features.columns
-    fill = geometry_cells(features, geometry, res)
     distinct = (
         features.where(F.col(geometry).isNotNull())
         .select(*geometry_keys(geometry), F.col(geometry).alias("geometry"))
@@ -425,7 +423,25 @@ def touching_cells(features: DataFrame, geometry: str = "geometry", res: int = D
             if ac:
                 yield _cells_batch(a1, a2, ac)
 
-    edge_cells = distinct.mapInArrow(outline, "_gk1 bigint, _gk2 int, h3_10_id bigint")
+    return distinct.mapInArrow(outline, "_gk1 bigint, _gk2 int, h3_10_id bigint")
+
+
+def outline_cells_of(features: DataFrame, keep: list[str], geometry: str = "geometry", res: int = DEFAULT_RES) -> DataFrame:
+    """Outline cells of each feature with the ``keep`` columns of the feature."""
+    cells = outline_cells(features, geometry, res)
+    keyed = features.select(*keep, *geometry_keys(geometry))
+    return keyed.join(cells, on=list(KEY_COLS)).select(*keep, "h3_10_id")
+
+
+def touching_cells(features: DataFrame, geometry: str = "geometry", res: int = DEFAULT_RES) -> DataFrame:
+    """Cells a polygon touches: centre-in-polygon cells plus the cells its outline crosses.
+
+    The outline is sampled at a fifth of the cell edge length, so a patch smaller than a
+    cell still yields the cell(s) it lies in.
+    """
+    cols = features.columns
+    fill = geometry_cells(features, geometry, res)
+    edge_cells = outline_cells(features, geometry, res)
     cells = fill.unionByName(edge_cells).distinct()
     keyed = features.select("*", *geometry_keys(geometry))
     out = keyed.join(cells, on=list(KEY_COLS), how="inner")

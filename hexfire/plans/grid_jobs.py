@@ -15,7 +15,13 @@ from hexfire.functions.cells import cell_centre, cell_label, cell_parent, grid_d
 from hexfire.operators import gold as G
 from hexfire.operators.connected import label_components
 from hexfire.operators.fires import month_of
-from hexfire.operators.polyfill import fill_polygons, geometry_cells, polygon_cell_arrays, touching_cells
+from hexfire.operators.polyfill import (
+    fill_polygons,
+    geometry_cells,
+    outline_cells_of,
+    polygon_cell_arrays,
+    touching_cells,
+)
 from hexfire.plans.fire_reports import bronze
 from hexfire.sources.tables import read_table
 
@@ -489,17 +495,22 @@ def scores_by_subdistrict(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def territory_ring(terr: DataFrame, k: int) -> DataFrame:
+def territory_ring(terr: DataFrame, k: int, outline: DataFrame | None = None) -> DataFrame:
     """Cells within grid distance k of a territory's cells but outside it.
 
     Only boundary cells (those with a neighbour outside the territory) can reach the
-    ring, so the k-disk is taken around them alone; interior cells only need a 1-disk.
+    ring, so the k-disk is taken around boundary candidates alone.  With ``outline``
+    (cells the territory outline passes through), the candidates are the territory
+    cells within distance 2 of the outline, so the work grows with the perimeter;
+    without it, every cell's 1-disk is checked.
     """
-    nbrs = terr.select("terrai_cod", F.col(CELL).alias("_src"), F.explode(grid_disk(CELL, 1)).alias(CELL))
-    outside = nbrs.join(terr, on=["terrai_cod", CELL], how="left_anti")
-    boundary = outside.select("terrai_cod", F.col("_src").alias(CELL)).distinct()
-    if k == 1:
-        return outside.select("terrai_cod", CELL).distinct()
+    if outline is not None:
+        near = outline.select("terrai_cod", F.explode(grid_disk(CELL, 2)).alias(CELL)).distinct()
+        boundary = near.join(terr, on=["terrai_cod", CELL], how="left_semi")
+    else:
+        nbrs = terr.select("terrai_cod", F.col(CELL).alias("_src"), F.explode(grid_disk(CELL, 1)).alias(CELL))
+        outside = nbrs.join(terr, on=["terrai_cod", CELL], how="left_anti")
+        boundary = outside.select("terrai_cod", F.col("_src").alias(CELL)).distinct()
     return (
         boundary.select("terrai_cod", F.explode(grid_disk(CELL, k)).alias(CELL))
         .distinct()
@@ -509,8 +520,9 @@ def territory_ring(terr: DataFrame, k: int) -> DataFrame:
 
 def territory_fire_pressure(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Fires inside each territory and in a ring of cells around it, and cleared cells."""
-    terr = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands", ["terrai_cod"]), "terrai_cod")
-    ring = territory_ring(terr, k)
+    lands = read_table(spark, base_dir, "indigenous_lands")
+    terr = _distinct_cells(fill_polygons(lands, keep=["terrai_cod"]), "terrai_cod")
+    ring = territory_ring(terr, k, outline_cells_of(lands, ["terrai_cod"]))
     fires = fire_cells(spark, base_dir).groupBy(CELL).agg(F.count(F.lit(1)).alias("n"))
     defo = _distinct_cells(layer_cell_ids(spark, base_dir, "deforestation_patches")).withColumn("_d", F.lit(1))
     inside = (

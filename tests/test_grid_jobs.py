@@ -201,3 +201,20 @@ def test_fire_cells_of_table_match_kernel(spark):
     expected = g.geo_to_cell(lat, lon, 10)
     got = [r["h3_10_id"] for r in rows]
     assert got == [None if e < 0 else int(e) for e in expected]
+
+
+def test_territory_ring_from_outline_equals_full_disk(spark):
+    from hexfire.functions.cells import grid_disk as disk
+    from hexfire.operators.polyfill import outline_cells_of
+    from hexfire.plans.grid_jobs import territory_ring
+
+    lands = spark.createDataFrame([(1, HOLED), (1, SQUARE), (2, CONCAVE_MULTI)], "terrai_cod int, geometry string")
+    terr = fill_polygons(lands, keep=["terrai_cod"]).distinct()
+    full = (
+        terr.select("terrai_cod", F.explode(disk("h3_10_id", 2)).alias("h3_10_id"))
+        .distinct()
+        .join(terr, on=["terrai_cod", "h3_10_id"], how="left_anti")
+    )
+    got = territory_ring(terr, 2, outline_cells_of(lands, ["terrai_cod"]))
+    assert set(map(tuple, got.collect())) == set(map(tuple, full.collect()))
+    assert set(map(tuple, territory_ring(terr, 2).collect())) == set(map(tuple, full.collect()))
