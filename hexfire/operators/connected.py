@@ -9,8 +9,13 @@ executor only recomputes one round.
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hexfire.session import ensure_checkpoint_dir
 
@@ -27,6 +32,8 @@ def label_components(nodes: DataFrame, edges: DataFrame, group_cols=()) -> DataF
     ensure_checkpoint_dir(spark)
     labels = nodes.select(*g, "node", F.col("node").alias("label")).distinct().checkpoint()
     edges = edges.select(*g, "src", "dst").checkpoint()
+    if edges.limit(1).count() == 0:
+        return labels
     while True:
         from_nbrs = edges.join(
             labels.select(*g, F.col("node").alias("src"), F.col("label").alias("nl")), on=g + ["src"]
@@ -46,3 +53,109 @@ def label_components(nodes: DataFrame, edges: DataFrame, group_cols=()) -> DataF
         labels = new_labels
         if changed == 0:
             return labels
+
+
+def _union_find_labels(nodes, src, dst):
+    """Smallest node of each node's component (union by smaller root, path halving)."""
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in zip(src, dst):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            if ra < rb:
+                parent[rb] = ra
+            else:
+                parent[ra] = rb
+    return {n: find(n) for n in nodes}
+
+
+def label_tiled_components(nodes: DataFrame, edges: DataFrame, tile_of, group_cols=()) -> DataFrame:
+    """Connected components of a spatially local graph, solved tile by tile.
+
+    ``nodes`` has the group columns and ``node``; ``edges`` has the group columns,
+    ``src`` and ``dst`` (both directions).  Rows are partitioned by tile and each
+    partition runs one union-find over its nodes and the edges inside its tiles (a
+    tile holds a bounded number of nodes, so partitions stay bounded).  Returns the
+    group columns, ``node`` and ``label`` (smallest node id of the component).
+
+    ``tile_of`` is a function from a node column to its tile, or a list of such
+    functions from fine to coarse: components crossing the tiles of one level are
+    merged at the next level, and only edges that cross the coarsest tiles go through
+    the iterative rounds of :func:`label_components`.
+    """
+    levels = list(tile_of) if isinstance(tile_of, (list, tuple)) else [tile_of]
+    return _label_level(nodes, edges, levels, list(group_cols))
+
+
+def _label_level(nodes: DataFrame, edges: DataFrame, levels, group_cols) -> DataFrame:
+    """One tile level: union-find inside tiles, then merge across tile borders."""
+    tile_of = levels[0]
+    g = list(group_cols)
+    nt = nodes.select(*[F.col(c).alias(c) for c in g], F.col("node"), tile_of(F.col("node")).alias("_tile"))
+    ed = edges.select(*[F.col(c).alias(c) for c in g], "src", "dst")
+    inner = ed.where(tile_of(F.col("src")) == tile_of(F.col("dst")))
+    cross = ed.where(tile_of(F.col("src")) != tile_of(F.col("dst")))
+
+    # nodes as self-edges plus the edges inside tiles, all rows of a tile in one partition
+    pairs = nt.select(*g, "_tile", F.col("node").alias("a"), F.col("node").alias("b")).unionByName(
+        inner.select(*g, tile_of(F.col("src")).alias("_tile"), F.col("src").alias("a"), F.col("dst").alias("b"))
+    )
+    n_parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    placed = pairs.repartition(n_parts, *g, "_tile")
+    out_schema = StructType(
+        [f for f in nt.schema.fields if f.name in g]
+        + [StructField("node", LongType(), False), StructField("local", LongType(), False)]
+    )
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [pa.Table.from_batches([b]) for b in batches]
+        if not tables:
+            return
+        t = pa.concat_tables(tables)
+        group_keys = list(zip(*[t.column(c).to_pylist() for c in g])) if g else [()] * t.num_rows
+        a = t.column("a").to_pylist()
+        b = t.column("b").to_pylist()
+        nodes_ = list({(k, x) for k, x in zip(group_keys, a)})
+        labels = _union_find_labels(nodes_, list(zip(group_keys, a)), list(zip(group_keys, b)))
+        cols = [[k[i] for k, _ in nodes_] for i in range(len(g))]
+        node_col = [x for _, x in nodes_]
+        local_col = [labels[n][1] for n in nodes_]
+        schema = _arrow_schema(out_schema)
+        arrays = [pa.array(c, type=schema.field(i).type) for i, c in enumerate(cols)]
+        arrays += [pa.array(node_col, type=pa.int64()), pa.array(local_col, type=pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    ensure_checkpoint_dir(nodes.sparkSession)
+    local = placed.mapInArrow(solve, out_schema).checkpoint()
+
+    la = local.select(*[F.col(c).alias(c) for c in g], F.col("node").alias("src"), F.col("local").alias("la"))
+    lb = local.select(*[F.col(c).alias(c) for c in g], F.col("node").alias("dst"), F.col("local").alias("lb"))
+    border = (
+        cross.join(la, on=g + ["src"])
+        .join(lb, on=g + ["dst"])
+        .where(F.col("la") != F.col("lb"))
+        .select(*g, F.col("la").alias("src"), F.col("lb").alias("dst"))
+        .distinct()
+    )
+    border = border.checkpoint()
+    if border.limit(1).count() == 0:
+        return local.select(*g, "node", F.col("local").alias("label"))
+    border_nodes = border.select(*g, F.col("src").alias("node")).distinct()
+    if len(levels) > 1:
+        merged = _label_level(border_nodes, border, levels[1:], g)
+    else:
+        merged = label_components(border_nodes, border, g)
+    m = merged.select(*[F.col(c).alias(c) for c in g], F.col("node").alias("local"), F.col("label").alias("_m"))
+    out = local.join(m, on=g + ["local"], how="left")
+    return out.select(*g, "node", F.coalesce(F.col("_m"), F.col("local")).alias("label"))
+
+
+
+def _arrow_schema(schema: StructType) -> pa.Schema:
+    return to_arrow_schema(schema)

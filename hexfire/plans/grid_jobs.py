@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hexfire import catalog
 from hexfire.functions.cells import cell_centre, cell_label, cell_parent, grid_disk
 from hexfire.operators import gold as G
-from hexfire.operators.connected import label_components
+from hexfire.operators.connected import label_tiled_components
 from hexfire.operators.fires import month_of
 from hexfire.operators.polyfill import (
     fill_polygons,
@@ -218,6 +218,11 @@ def hotspot_neighbourhood(spark: SparkSession, base_dir: str, k: int = 1) -> Dat
     return out.select(CELL, "own_count", F.col("_sum").cast("bigint").alias("disk_count"))
 
 
+# tile levels (coarse cell resolutions) used to solve fire clusters, fine to coarse;
+# a resolution-4 tile holds at most 7**6 cells of resolution 10
+CLUSTER_TILE_LEVELS = (4, 2, 0)
+
+
 def fire_cluster_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's burning cells grouped into clusters of edge-adjacent cells."""
     fires = fire_cells(spark, base_dir).withColumn("month", month_of(F.col("data_hora_gmt")))
@@ -226,7 +231,12 @@ def fire_cluster_components(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = nbrs.where(F.col("src") != F.col("dst")).join(
         nodes.select("month", F.col(CELL).alias("dst")), on=["month", "dst"], how="inner"
     )
-    labels = label_components(nodes.select("month", F.col(CELL).alias("node")), edges, group_cols=["month"])
+    labels = label_tiled_components(
+        nodes.select("month", F.col(CELL).alias("node")),
+        edges,
+        [lambda c, r=r: cell_parent(c, r) for r in CLUSTER_TILE_LEVELS],
+        group_cols=["month"],
+    )
     joined = nodes.join(labels.withColumnRenamed("node", CELL), on=["month", CELL])
     w = Window.partitionBy("month", "label")
     return joined.select(
