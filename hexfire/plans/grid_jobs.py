@@ -18,11 +18,13 @@ from hexfire.operators.fires import month_of
 from hexfire.operators.polyfill import (
     fill_polygons,
     geometry_cells,
+    geometry_keys,
     outline_cells_of,
     polygon_cell_arrays,
     touching_cells,
 )
 from hexfire.plans.fire_reports import bronze
+from hexfire.operators.spatial_join import fillable as fillable_flag
 from hexfire.sources.tables import read_table
 
 CELL = G.CELL
@@ -582,3 +584,35 @@ def score_history_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         (cons + dias + indi).cast("int").alias("impact_score"),
         (F.lit(1) + desm + risco).cast("int").alias("critical_score"),
     )
+
+
+def deforestation_patch_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per deforestation patch: cells by the centre rule and by the touching rule.
+
+    Patches smaller than a cell often hold no cell centre and so vanish from the silver
+    table and from the gold deforestation flag; ``vanishes`` marks them, and
+    ``touching_cells`` shows how many cells the touching rule would keep.  One row per
+    distinct patch (repeated rows count once); patches with unusable geometry are left
+    out.
+    """
+    patches = read_table(spark, base_dir, "deforestation_patches")
+    keyed = patches.select("uid", "year", "area_km", *geometry_keys("geometry"), fillable_flag("geometry").alias("_ok"))
+    keyed = keyed.where(F.col("_ok")).dropDuplicates(["uid"]).drop("_ok")
+    centre = geometry_cells(patches).groupBy("_gk1", "_gk2").agg(F.count(F.lit(1)).alias("centre_cells"))
+    touch = (
+        touching_cells(patches.select("uid", "geometry"))
+        .select("uid", CELL)
+        .distinct()
+        .groupBy("uid")
+        .agg(F.count(F.lit(1)).alias("touching_cells"))
+    )
+    out = keyed.join(centre, on=["_gk1", "_gk2"], how="left").join(touch, on="uid", how="left")
+    centre_n = F.coalesce(F.col("centre_cells"), F.lit(0)).cast("bigint")
+    return out.select(
+        "uid",
+        "year",
+        "area_km",
+        centre_n.alias("centre_cells"),
+        F.coalesce(F.col("touching_cells"), F.lit(0)).cast("bigint").alias("touching_cells"),
+        (centre_n == 0).alias("vanishes"),
+    )
