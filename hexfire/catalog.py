@@ -7,6 +7,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_NAMESPACE = "geo"
 
@@ -81,3 +82,45 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
         df.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(key, previous)
+
+
+UPSERT_BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+
+def create_keyed(df: DataFrame, name: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Create or replace a table laid out in hash buckets of its key, ready for upserts."""
+    _bucketed(df.dropDuplicates(keys), keys, buckets).write.partitionBy(BUCKET).mode("overwrite").saveAsTable(name)
+
+
+def upsert(batch: DataFrame, name: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Insert or replace rows by key, rewriting only the key buckets the rows fall in.
+
+    The touched buckets are read (partition pruning), merged with the new rows,
+    checkpointed to the shared folder and written back with a dynamic partition
+    overwrite, so the work grows with the batch, not with the table, and replaying a
+    batch gives the same table.
+    """
+    spark = batch.sparkSession
+    rows = _bucketed(batch.dropDuplicates(keys), keys, buckets)
+    if not spark.catalog.tableExists(name):
+        rows.write.partitionBy(BUCKET).mode("overwrite").saveAsTable(name)
+        return
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = spark.table(name).where(F.col(BUCKET).isin(touched))
+    kept = current.join(rows.select(*keys), on=keys, how="left_anti")
+    from hexfire.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    merged = kept.unionByName(rows.select(*current.columns)).checkpoint()
+    overwrite_partitions(merged, name)
+
+
+def without_buckets(df: DataFrame) -> DataFrame:
+    return df.drop(BUCKET)
