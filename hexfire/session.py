@@ -30,7 +30,11 @@ def ensure_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(path)
+    try:
+        spark.sparkContext.addPyFile(path)
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) ship files as artifacts
+        spark.addArtifacts(path, pyfile=True)
     spark.conf.set(_SHIPPED_KEY, "true")
 
 
