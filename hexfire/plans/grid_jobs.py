@@ -25,6 +25,7 @@ from hexfire.operators.polyfill import (
 )
 from hexfire.plans.fire_reports import bronze
 from hexfire.operators.spatial_join import fillable as fillable_flag
+from hexfire.session import ensure_checkpoint_dir
 from hexfire.sources.tables import read_table
 
 CELL = G.CELL
@@ -228,7 +229,9 @@ CLUSTER_TILE_LEVELS = (4, 2, 0)
 def fire_cluster_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's burning cells grouped into clusters of edge-adjacent cells."""
     fires = fire_cells(spark, base_dir).withColumn("month", month_of(F.col("data_hora_gmt")))
-    nodes = fires.groupBy("month", CELL).agg(F.count(F.lit(1)).alias("fires"))
+    ensure_checkpoint_dir(spark)
+    # the burning cells feed the edges, the component rounds and the final counts
+    nodes = fires.groupBy("month", CELL).agg(F.count(F.lit(1)).alias("fires")).checkpoint()
     nbrs = nodes.select("month", F.col(CELL).alias("src"), F.explode(grid_disk(CELL, 1)).alias("dst"))
     edges = nbrs.where(F.col("src") != F.col("dst")).join(
         nodes.select("month", F.col(CELL).alias("dst")), on=["month", "dst"], how="inner"
@@ -533,7 +536,9 @@ def territory_ring(terr: DataFrame, k: int, outline: DataFrame | None = None) ->
 def territory_fire_pressure(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Fires inside each territory and in a ring of cells around it, and cleared cells."""
     lands = read_table(spark, base_dir, "indigenous_lands")
-    terr = _distinct_cells(fill_polygons(lands, keep=["terrai_cod"]), "terrai_cod")
+    ensure_checkpoint_dir(spark)
+    # the territory cells feed the ring, the inside counts and the clearing counts
+    terr = _distinct_cells(fill_polygons(lands, keep=["terrai_cod"]), "terrai_cod").checkpoint()
     ring = territory_ring(terr, k, outline_cells_of(lands, ["terrai_cod"]))
     fires = fire_cells(spark, base_dir).groupBy(CELL).agg(F.count(F.lit(1)).alias("n"))
     defo = _distinct_cells(layer_cell_ids(spark, base_dir, "deforestation_patches")).withColumn("_d", F.lit(1))
