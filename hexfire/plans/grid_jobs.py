@@ -282,11 +282,16 @@ def fires_near_deforestation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: bronze fires with a cell, and those on or next to a deforested cell."""
     defo = _distinct_cells(layer_cell_ids(spark, base_dir, "deforestation_patches"))
     near = defo.select(F.explode(grid_disk(CELL, 1)).alias(CELL)).distinct().withColumn("_near", F.lit(1))
-    fires = fire_cells(spark, base_dir)
+    # one row per (month, cell) before the join, so a hot cell is one row, not many
+    fires = (
+        fire_cells(spark, base_dir, ["data_hora_gmt"])
+        .groupBy(month_of(F.col("data_hora_gmt")).alias("month"), CELL)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     tagged = fires.join(near, on=CELL, how="left")
-    return tagged.groupBy(month_of(F.col("data_hora_gmt")).alias("month")).agg(
-        F.count(F.lit(1)).alias("fires_total"),
-        F.count(F.when(F.col("_near") == 1, 1)).alias("fires_near"),
+    return tagged.groupBy("month").agg(
+        F.sum("_n").cast("bigint").alias("fires_total"),
+        F.coalesce(F.sum(F.when(F.col("_near") == 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("fires_near"),
     )
 
 
@@ -329,9 +334,10 @@ def fires_in_conservation_units_by_category(spark: SparkSession, base_dir: str)
     """Bronze fires inside conservation units per unit category, through grid cells."""
     units = read_table(spark, base_dir, "conservation_units")
     cat_cells = _distinct_cells(fill_polygons(units, keep=["categoria"]), "categoria")
-    fires = fire_cells(spark, base_dir).select(CELL)
+    # fires counted per cell before the join, so a hot cell is one row, not many
+    fires = fire_cells(spark, base_dir, []).groupBy(CELL).agg(F.count(F.lit(1)).alias("_n"))
     hits = fires.join(cat_cells, on=CELL).groupBy("categoria").agg(
-        F.count(F.lit(1)).alias("fire_count"), F.count_distinct(CELL).alias("distinct_cells")
+        F.sum("_n").alias("fire_count"), F.count(F.lit(1)).alias("distinct_cells")
     )
     cats = units.select("categoria").distinct()
     out = cats.join(hits, on="categoria", how="left")
