@@ -201,6 +201,11 @@ def points_in_polygon(px, py, x1, y1, x2, y2, part):
     n = len(px)
     if n == 0 or len(x1) == 0:
         return np.zeros(n, dtype=bool)
+    # orient every edge upwards, so that an edge shared by two polygons (walked in
+    # opposite directions) gives bit-identical crossings for both
+    flip = y1 > y2
+    x1, x2 = np.where(flip, x2, x1), np.where(flip, x1, x2)
+    y1, y2 = np.where(flip, y2, y1), np.where(flip, y1, y2)
     order = np.argsort(py, kind="stable")
     spy = py[order]
     spx = px[order]

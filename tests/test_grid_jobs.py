@@ -218,3 +218,16 @@ def test_territory_ring_from_outline_equals_full_disk(spark):
     got = territory_ring(terr, 2, outline_cells_of(lands, ["terrai_cod"]))
     assert set(map(tuple, got.collect())) == set(map(tuple, full.collect()))
     assert set(map(tuple, territory_ring(terr, 2).collect())) == set(map(tuple, full.collect()))
+
+
+def test_points_on_a_shared_edge_go_to_exactly_one_side():
+    from hexfire.functions import geometry as gm
+
+    # two triangles sharing a slanted edge, and points placed on that edge
+    a = gm.edges_of(gm.polygon_parts("POLYGON ((0 0, 3 1, 0 2, 0 0))"))
+    b = gm.edges_of(gm.polygon_parts("POLYGON ((0 0, 3 0, 3 1, 0 0))"))
+    t = np.linspace(0.05, 0.95, 37)
+    px, py = 3.0 * t, 1.0 * t
+    ina = gm.points_in_polygon(px, py, *a)
+    inb = gm.points_in_polygon(px, py, *b)
+    assert (ina ^ inb).all()
