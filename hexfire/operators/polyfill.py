@@ -333,7 +333,7 @@ def geometry_cells(features: DataFrame, geometry: str = "geometry", res: int = D
     distinct = (
         features.where(F.col(geometry).isNotNull())
         .select(*geometry_keys(geometry), F.col(geometry).alias("geometry"))
-        .dropDuplicates(list(KEY_COLS))
+        .distinct()
     )
     pieces = _spread(polygon_pieces(distinct, res))
     return fill_pieces(pieces, res)
@@ -397,7 +397,7 @@ def outline_cells(features: DataFrame, geometry: str = "geometry", res: int = DE
     distinct = (
         features.where(F.col(geometry).isNotNull())
         .select(*geometry_keys(geometry), F.col(geometry).alias("geometry"))
-        .dropDuplicates(list(KEY_COLS))
+        .distinct()
     )
     step = math.sqrt(cell_area_deg2(res)) / 8.0
 
