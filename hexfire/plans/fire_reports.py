@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexfire import catalog
+from hexfire.operators.bronze_load import BRONZE_FIRES
 from hexfire.operators.fires import FIRE_COLUMNS, bronze_fires, month_of, plain_name
 from hexfire.sources.tables import read_table
 
@@ -138,12 +139,13 @@ def split_quarantine(fires: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fire_quarantine(spark: SparkSession, base_dir: str, namespace: str | None = None) -> DataFrame:
     """Load usable raw fire rows and set aside unusable ones with a reason.
 
-    Usable rows replace ``fire_validated``; unusable rows replace ``fire_quarantine``
-    in the namespace.  Returns the quarantined rows.
+    Usable rows replace the bronze fire table and unusable rows, with their reason,
+    replace ``fire_quarantine`` in the namespace; together they are the input.  Returns
+    the quarantined rows.
     """
     ns = catalog.ensure_namespace(spark, namespace or catalog.namespace_for(base_dir))
     good, bad = split_quarantine(raw_fires(spark, base_dir))
-    catalog.overwrite(good, catalog.table_name(ns, "fire_validated"))
+    catalog.overwrite(good, catalog.table_name(ns, BRONZE_FIRES))
     catalog.overwrite(bad, catalog.table_name(ns, "fire_quarantine"))
     return spark.table(catalog.table_name(ns, "fire_quarantine")).select(
         "id", "source_file", "lat", "lon", "data_hora_gmt", "reason"
