@@ -627,3 +627,35 @@ def deforestation_patch_coverage(spark: SparkSession, base_dir: str) -> DataFram
         F.coalesce(F.col("touching_cells"), F.lit(0)).cast("bigint").alias("touching_cells"),
         (centre_n == 0).alias("vanishes"),
     )
+
+
+def regional_score_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold scores rolled up by state, municipality and subdistrict, with subtotals.
+
+    ``level`` 0 is a subdistrict, 1 a municipality subtotal, 2 a state subtotal and 3
+    the grand total; a null code in the data is a group of its own, told apart from a
+    subtotal by ``level``.  Each gold cell counts in the subdistrict holding its centre.
+    """
+    gold = gold_scores(spark, base_dir)
+    sub_cells = subdistrict_cells(spark, base_dir).select("sigla_uf", "cd_mun", "cd_subdist", CELL)
+    joined = sub_cells.join(gold, on=CELL)
+    g = joined.rollup("sigla_uf", "cd_mun", "cd_subdist").agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("gold_cells"),
+        F.sum("fire_count").cast("bigint").alias("fire_count"),
+        F.max("critical_score").alias("max_critical_score"),
+        F.avg("critical_score").alias("avg_critical_score"),
+        F.avg("impact_score").alias("avg_impact_score"),
+    )
+    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
+    return g.select(
+        level.cast("int").alias("level"),
+        "sigla_uf",
+        "cd_mun",
+        "cd_subdist",
+        "gold_cells",
+        "fire_count",
+        "max_critical_score",
+        "avg_critical_score",
+        "avg_impact_score",
+    )

@@ -32,3 +32,18 @@ def test_rollup_levels_add_up(spark):
     roll = fire_reports.fire_rollup_state_municipality(spark, data("sf0.01"))
     totals = {r["level"]: r["n"] for r in roll.groupBy("level").agg(F.sum("fire_count").alias("n")).collect()}
     assert totals[0] == totals[1] == totals[2]
+
+
+def test_regional_rollup_levels_add_up(spark):
+    from hexfire.plans import grid_jobs
+
+    base = data("sf0.01")
+    roll = grid_jobs.regional_score_rollup(spark, base)
+    totals = {r["level"]: r["n"] for r in roll.groupBy("level").agg(F.sum("gold_cells").alias("n")).collect()}
+    assert totals[0] == totals[1] == totals[2] == totals[3]
+    by_sub = {r["cd_subdist"]: r["gold_cells"] for r in roll.where("level = 0").collect()}
+    direct = {
+        r["cd_subdist"]: r["gold_cells"]
+        for r in grid_jobs.scores_by_subdistrict(spark, base).where("gold_cells > 0").collect()
+    }
+    assert by_sub == direct
