@@ -82,23 +82,22 @@ def _disk_udf(k: int):
     @arrow_udf(ArrayType(LongType()))
     def disk(cell: pa.Array) -> pa.Array:
         h, invalid = _cells_in(cell)
-        offsets = [0]
-        values = []
         ok = ~invalid & (h > 0)
-        rings = np.full((len(h), len(grid.hex_disk_offsets(k))), -1, dtype=np.int64)
+        width = len(grid.hex_disk_offsets(k))
+        rings = np.full((len(h), width), -1, dtype=np.int64)
         if ok.any():
             rings[ok] = grid.grid_disk(h[ok], k)
-        for row in range(len(h)):
-            if not ok[row]:
-                offsets.append(offsets[-1])
-                continue
-            u = np.unique(rings[row][rings[row] >= 0])
-            values.append(u)
-            offsets.append(offsets[-1] + len(u))
-        flat = np.concatenate(values) if values else np.zeros(0, dtype=np.int64)
-        off = pa.array(offsets, type=pa.int32())
-        arr = pa.ListArray.from_arrays(off, pa.array(flat, type=pa.int64()), mask=pa.array(~ok))
-        return arr
+        # distinct cells per row, ascending, without a Python loop over rows
+        rings = np.sort(rings, axis=1)
+        keep = rings >= 0
+        keep[:, 1:] &= rings[:, 1:] != rings[:, :-1]
+        counts = keep.sum(axis=1)
+        offsets = np.zeros(len(h) + 1, dtype=np.int32)
+        offsets[1:] = np.cumsum(counts)
+        flat = rings[keep]
+        return pa.ListArray.from_arrays(
+            pa.array(offsets, type=pa.int32()), pa.array(flat, type=pa.int64()), mask=pa.array(~ok)
+        )
 
     return disk
 
