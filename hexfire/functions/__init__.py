@@ -1,0 +1 @@
+"""Column functions and in-task kernels: grid, geometry and scores."""

@@ -1,0 +1 @@
+"""Distributed building blocks: polygon fill, spatial join, gold logic, components, segments."""

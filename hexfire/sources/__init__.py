@@ -1,0 +1 @@
+"""Inputs: raw tables, monthly fire CSV files, zipped shapefiles and file fetching."""
