@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexfire.llm.near_duplicates import near_duplicates
+from hexfire.llm.repeated_text import remove_repeated_text
 from hexfire.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are similar by 0.85 or more."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses if strings of 50 bytes stay only in the first document that has them."""
+    cut = remove_repeated_text(read_table(spark, folder, "documents").select("doc_id", "text"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
