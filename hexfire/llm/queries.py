@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexfire.llm.near_duplicates import near_duplicates
+from hexfire.llm.packing import pack, token_pieces
 from hexfire.llm.repeated_text import remove_repeated_text
+from hexfire.llm.tables import saved
+from hexfire.llm.token_files import read_token_files, write_token_files
+from hexfire.llm.tokens import vocabulary
+from hexfire.session import run_dir
 from hexfire.sources.tables import read_table
 
 
@@ -19,3 +24,16 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses if strings of 50 bytes stay only in the first document that has them."""
     cut = remove_repeated_text(read_table(spark, folder, "documents").select("doc_id", "text"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token files and tells from them where each document lies."""
+    path = run_dir(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"), end=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), end=2, size=1024)
+    return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), size=1024)
