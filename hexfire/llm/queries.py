@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexfire.llm.language import fit, held_out, language_of
 from hexfire.llm.near_duplicates import near_duplicates
 from hexfire.llm.packing import pack, token_pieces
 from hexfire.llm.repeated_text import remove_repeated_text
@@ -37,3 +38,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     pieces = token_pieces(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), end=2, size=1024)
     return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), size=1024)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    found = docs.select("doc_id", "held_out", language_of(F.col("text"), fit(docs.where("NOT held_out"))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
