@@ -81,7 +81,7 @@ def in_block_pairs(df: DataFrame, group: str, size: F.Column, id_column: str, bl
 
     A group of at most ``block`` rows stays whole.  A larger one is cut into blocks by a hash of
     the row's id, and each two blocks form a set: columns ``low`` and ``high``.  Rows come out
-    partitioned and sorted by (group, low, high).
+    partitioned by (group, low, high) and sorted by them and the id.
     """
     blocks = F.ceil(size / F.lit(block)).cast("int")
     own = F.pmod(F.xxhash64(F.col(id_column)), F.col("_blocks")).cast("int")
@@ -95,7 +95,7 @@ def in_block_pairs(df: DataFrame, group: str, size: F.Column, id_column: str, bl
         .drop("_blocks", "_own", "_other")
     )
     keys = [group, "low", "high"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.repartition(*keys).sortWithinPartitions(*keys, id_column)
 
 
 def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
