@@ -9,19 +9,19 @@ import pytest
 
 from hexfire.llm import repeated_text
 from hexfire.llm.queries import text_without_repeats
-from hexfire.llm.suffix_array import common_prefixes, suffix_array
+from hexfire.llm.suffix_array import shares, suffix_array
 
 
-@pytest.mark.parametrize("text", [b"", b"a", b"banana" * 30, b"\0" * 100 + b"\xff\0" * 40, bytes(random.Random(1).choices(b"ab", k=700))])
+@pytest.mark.parametrize("text", [b"", b"a", b"banana" * 30, b"\0" * 100 + b"\xff\0" * 40, bytes(random.Random(1).choices(b"ab", k=900)) * 2])
 def test_suffixes_are_sorted_and_share_what_they_share(text):
     data = np.frombuffer(text, np.uint8)
-    order = suffix_array(data, 40)
-    assert sorted(order) == list(range(len(text)))
-    suffixes = [text[i : i + 40].ljust(40, b"\0") for i in order]
-    assert suffixes == sorted(suffixes)
-    shared = common_prefixes(data, order, 40)
-    for before, after in zip(order, order[1:]):
-        assert shared[after] == min(40, len(os.path.commonprefix([text[before:], text[after:]])))
+    for length in (17, 50, 100):
+        order, parted = suffix_array(data, length)
+        assert sorted(order) == list(range(len(text)))
+        starts = [text[i : i + length] for i in order]
+        assert starts == sorted(starts)
+        same = shares(data, order, parted, length)
+        assert [same[i] for i in order[1:]] == [len(b) == length and a == b for a, b in zip(starts, starts[1:])]
 
 
 def expected(rows, length):
@@ -54,9 +54,10 @@ def texts(seed):
 
 
 def test_cut_texts_equal_a_plain_search(spark, monkeypatch):
-    for seed, shard in ((1, 400), (2, 100_000)):
+    for seed, shard, many in ((1, 400, 1000), (1, 400, 3), (2, 100_000, 1000)):
         monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard)
         monkeypatch.setattr(repeated_text, "RANGE_BYTES", 3000)
+        monkeypatch.setattr(repeated_text, "MANY_SHARDS", many)
         rows = texts(seed)
         docs = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, n_bytes string, shard int").repartition(3)
         got = repeated_text.remove_repeated_text(docs, 50).collect()
