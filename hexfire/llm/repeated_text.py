@@ -61,7 +61,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
     shared = saved(_dealt(grams).mapInArrow(_shared_grams(MANY_SHARDS), "shard long, range long, shared binary, common binary"), "grams")
     by_shard = shared.groupBy("shard").agg(F.collect_list(F.struct("range", "shared", "common")).alias("grams"))
     shards = packed.join(by_shard, "shard", "left")
-    segments = shards.select("shard", "ids", "ends", "bytes", "grams").mapInArrow(_segment_runs(length, ranges), "range long, shard long, sizes binary, docs binary, text binary")
+    # both uses of ``shards`` read all its columns, so that Spark shuffles the texts once for both
+    segments = shards.mapInArrow(_segment_runs(length, ranges), "range long, shard long, sizes binary, docs binary, text binary")
     earlier = _dealt(segments).mapInArrow(_earlier_windows(length), "shard long, range long, windows binary")
     found = earlier.groupBy("shard").agg(F.collect_list(F.struct("range", "windows")).alias("found"))
     schema = StructType([StructField(c, LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType()), StructField("row", packed.schema["rows"].dataType.elementType)])

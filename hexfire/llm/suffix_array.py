@@ -11,15 +11,18 @@ def words_at(data: np.ndarray, kind: str) -> np.ndarray:
     return np.ndarray(len(data), kind, padded, strides=(1,)).astype(np.uint64)
 
 
-def _order(keys: np.ndarray, most: int) -> np.ndarray:
-    """Positions in order of ``keys``, which are at most ``most``, ties by position."""
+def _sorted(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``keys``, which are at most ``most``, in order, and their positions, ties by position."""
     bits = len(keys).bit_length()
     if most.bit_length() + bits > 64:
-        return np.argsort(keys, kind="stable")
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
     # one sort of key and position together is much faster than a sort of positions
-    both = keys.astype(np.uint64) << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64)
+    both = keys.astype(np.uint64)
+    both <<= np.uint64(bits)
+    both |= np.arange(len(keys), dtype=np.uint64)
     both.sort()
-    return (both & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return both >> np.uint64(bits), (both & np.uint64((1 << bits) - 1)).astype(np.int64)
 
 
 def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +35,10 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """
     n, h = len(data), 5
     first = words_at(data, ">u8") >> np.uint64(64 - 8 * h)
-    order = _order(first, (1 << 8 * h) - 1)
-    ranked = first[order]
+    ranked, order = _sorted(first, (1 << 8 * h) - 1)
     new = np.ones(n, bool)
     new[1:] = ranked[1:] != ranked[:-1]
-    rank = np.zeros(n + 1, np.int64)  # a group's rank is its first slot, from 1; 0 is the end of the data
+    rank = np.zeros(n + 1, np.int32 if n < 1 << 31 else np.int64)  # a group's rank is its first slot, from 1; 0 is the end of the data
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
     rank[n] = 0
     parted = np.where(new, 0, depth)  # by slot
@@ -49,8 +51,8 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         suffix = order[slots]
         group = np.cumsum(old)
         key = group * (n + 1) + rank[np.minimum(suffix + h, n)]
-        by_key = _order(key, int(group[-1] + 1) * (n + 1))
-        suffix, key = suffix[by_key], key[by_key]
+        key, by_key = _sorted(key, int(group[-1] + 1) * (n + 1))
+        suffix = suffix[by_key]
         order[slots] = suffix
         new = np.ones(len(slots), bool)
         new[1:] = key[1:] != key[:-1]
