@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexfire.llm import posting_lists
+from hexfire.llm.exact_search import exact_top_k
 from hexfire.llm.language import fit, held_out, language_of
 from hexfire.llm.near_duplicates import near_duplicates
 from hexfire.llm.packing import pack, token_pieces
@@ -12,6 +14,7 @@ from hexfire.llm.repeated_text import remove_repeated_text
 from hexfire.llm.tables import saved
 from hexfire.llm.token_files import read_token_files, write_token_files
 from hexfire.llm.tokens import vocabulary
+from hexfire.llm.vectors import whole_vectors
 from hexfire.session import run_dir
 from hexfire.sources.tables import read_table
 
@@ -45,3 +48,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
     found = docs.select("doc_id", "held_out", language_of(F.col("text"), fit(docs.where("NOT held_out"))).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in whole 256ths."""
+    vectors = whole_vectors(read_table(spark, folder, "embeddings"))
+    whole = saved(vectors.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * 256).cast("double"))), "vectors")
+    return exact_top_k(whole.where("vec_id % 50 = 0"), whole, k=5)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth one, by inner product."""
+    vectors = whole_vectors(read_table(spark, folder, "embeddings")).where(F.exists("embedding", lambda x: x != 0))
+    return posting_lists.nearest(vectors.where("vec_id % 20 = 0"), vectors, posting_lists.fit(vectors, k=20), k=20)
