@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexfire.llm import posting_lists
+from hexfire.llm import language_model, posting_lists
 from hexfire.llm.exact_search import exact_top_k
 from hexfire.llm.language import fit, held_out, language_of
 from hexfire.llm.near_duplicates import near_duplicates
@@ -61,3 +61,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """About the twenty nearest vectors of every twentieth one, by inner product."""
     vectors = whole_vectors(read_table(spark, folder, "embeddings")).where(F.exists("embedding", lambda x: x != 0))
     return posting_lists.nearest(vectors.where("vec_id % 20 = 0"), vectors, posting_lists.fit(vectors, k=20), k=20)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a word model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    kept = held_out(F.col("doc_id"), folds=7, fold=2)
+    model, counts = language_model.fit(docs.where(~kept))
+    return language_model.score(docs, model, counts).select(
+        "doc_id", kept.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

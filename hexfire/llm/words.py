@@ -29,8 +29,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all texts, and the row of each word.
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts, the row of each word, and its last byte's position.
 
     ``data`` holds the texts end to end and ``offsets`` where each begins.  A word is a run of
     bytes other than ASCII white space; only A-Z are lower-cased.
@@ -44,7 +44,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     # a polynomial over the bytes: the sum of a word's terms, scaled back to the word's start
     terms = (LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)) * letter
     hashes = np.add.reduceat(terms, starts) * _powers(_INVERSE, len(data))[starts] if len(starts) else np.zeros(0, np.uint64)
-    return mix(hashes), np.searchsorted(offsets, starts, "right") - 1
+    ends = letter.copy()
+    ends[:-1] &= ~letter[1:] | begins[1:]
+    return mix(hashes), np.searchsorted(offsets, starts, "right") - 1, np.flatnonzero(ends)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
 
     A text with fewer words has its whole sequence as its only shingle; one without words has none.
     """
-    words, rows = word_hashes(data, offsets)
+    words, rows, _ = word_hashes(data, offsets)
     n = len(offsets) - 1
     count = np.bincount(rows, minlength=n)
     first = np.cumsum(count) - count
