@@ -14,10 +14,13 @@ from hexfire.llm.repeated_text import remove_repeated_text
 from hexfire.llm.tables import saved
 from hexfire.llm.token_files import read_token_files, write_token_files
 from hexfire.llm.tokens import vocabulary
+from hexfire.llm.url_rules import declared_links, judge
 from hexfire.llm.vectors import whole_vectors
 from hexfire.session import run_dir
 from hexfire.sources.tables import read_table
 
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are similar by 0.85 or more."""
@@ -71,3 +74,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model, counts).select(
         "doc_id", kept.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which crawled pages ``URL_RULES`` allow or block, by themselves or through an alias."""
+    pages = read_table(spark, folder, "pages")
+    return judge(pages, URL_RULES, declared_links(pages))
