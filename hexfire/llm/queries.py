@@ -10,6 +10,7 @@ from hexfire.llm.exact_search import exact_top_k
 from hexfire.llm.language import fit, held_out, language_of
 from hexfire.llm.near_duplicates import near_duplicates
 from hexfire.llm.packing import pack, token_pieces
+from hexfire.llm.piece_sampling import sample_segmentations
 from hexfire.llm.repeated_text import remove_repeated_text
 from hexfire.llm.tables import saved
 from hexfire.llm.token_files import read_token_files, write_token_files
@@ -80,3 +81,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages ``URL_RULES`` allow or block, by themselves or through an alias."""
     pages = read_table(spark, folder, "pages")
     return judge(pages, URL_RULES, declared_links(pages))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct random segmentations of each document, with a checksum of their piece ids."""
+    samples = sample_segmentations(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"), k=2)
+    return samples.select("doc_id", "rank", "log_probability", "inclusion", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"))
