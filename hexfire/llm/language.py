@@ -82,7 +82,7 @@ class LanguageModel:
         return names, score
 
 
-def fit(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
+def fit(labelled: DataFrame, sample: int = 2000) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of at most ``sample`` rows, dealt evenly among the languages.
 
     Rows with a null text or lang are left out.  ``doc_id`` only picks the sample, by its hash.
@@ -135,16 +135,18 @@ def _families(names: list[str], profiles: np.ndarray) -> list[list[str]]:
     return [[names[k] for k in sorted(g)] for g in groups]
 
 
-def _linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 200) -> tuple[np.ndarray, float]:
+def _linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 100) -> tuple[np.ndarray, float]:
     """Weights and bias for the squared hinge loss, both classes weighing the same, by accelerated descent."""
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    step = 1 / (2 * (share @ (x * x).sum(1)) + penalty)
-    w = ahead = np.zeros(x.shape[1])
+    # single precision throughout: a mixed product would convert the matrix in every round
+    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    y, share = y.astype(np.float32), share.astype(np.float32)
+    step = np.float32(1 / (2 * (share @ (x * x).sum(1)) + penalty))
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(rounds):
         short = np.maximum(1 - y * (x @ ahead), 0)
-        new = ahead + step * (2 * x.T @ (share * y * short) - penalty * ahead)
-        ahead, w = new + k / (k + 3) * (new - w), new
+        new = ahead + step * (2 * ((share * y * short) @ x) - np.float32(penalty) * ahead)
+        ahead, w = new + np.float32(k / (k + 3)) * (new - w), new
     return w[:-1], float(w[-1])
 
 
