@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,27 +56,16 @@ def create_if_absent(df: DataFrame, name: str) -> bool:
     return True
 
 
-def replace_from_self(df: DataFrame, name: str) -> None:
-    """Replace a table with rows computed from that same table.
-
-    Spark cannot overwrite a table it is reading, so the rows are first written to a
-    staging table, then the staging table takes the target's name.
-    """
-    spark = df.sparkSession
-    staging = f"{name}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    df.write.mode("overwrite").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-
-
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace only the partitions of a partitioned table that the rows fall in.
 
     The dynamic overwrite mode is set on the DataFrame's own session, which inside a
-    streaming ``foreachBatch`` is not the session that started the query.
+    streaming ``foreachBatch`` is not the session that started the query.  A table without
+    partitions is refused, since all of it would be replaced.
     """
     spark = df.sparkSession
+    if not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} has no partitions to replace")
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -102,8 +93,7 @@ def upsert(batch: DataFrame, name: str, keys: list[str], buckets: int = UPSERT_B
 
     The touched buckets are read (partition pruning), merged with the new rows,
     checkpointed to the shared folder and written back with a dynamic partition
-    overwrite, so the work grows with the batch, not with the table, and replaying a
-    batch gives the same table.
+    overwrite, and replaying a batch gives the same table.
     """
     spark = batch.sparkSession
     rows = _bucketed(batch.dropDuplicates(keys), keys, buckets)
@@ -114,7 +104,9 @@ def upsert(batch: DataFrame, name: str, keys: list[str], buckets: int = UPSERT_B
     if not touched:
         return
     current = spark.table(name).where(F.col(BUCKET).isin(touched))
-    kept = current.join(rows.select(*keys), on=keys, how="left_anti")
+    new = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])  # a null key is a key too
+    kept = current.join(new, on=same, how="left_anti")
     from hexfire.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)

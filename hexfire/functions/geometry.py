@@ -105,6 +105,8 @@ def parse_wkt(text):
     tree = _structure(body)
     if kind not in _POLYGONAL:
         _check_nesting(tree, kind)
+        for leaf in _leaves(tree):
+            _coords(leaf, dims)
         return kind, []
     if kind == "POLYGON":
         polys = [tree]
@@ -126,6 +128,13 @@ def parse_wkt(text):
     return kind, parts
 
 
+def _leaves(tree):
+    """The coordinate texts of a nested structure."""
+    if isinstance(tree, str):
+        return [tree]
+    return [leaf for node in tree for leaf in _leaves(node)]
+
+
 def _check_nesting(tree, kind):
     depth = {"POINT": 0, "LINESTRING": 0, "MULTIPOINT": 1, "MULTILINESTRING": 1}
     want = depth.get(kind)

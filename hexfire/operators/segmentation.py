@@ -53,8 +53,11 @@ def _assign(df: DataFrame, centroids, features) -> DataFrame:
     return df.withColumn("_best", best).select("*", F.col("_best.s").alias("segment"), F.col("_best.d").alias("_dist")).drop("_best")
 
 
-def segment_cells(gold: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100):
-    """(cells with ``segment`` 0..k-1, centroid table with the scaling)."""
+def segment_cells(gold: DataFrame, k: int = 4, seed: int = 7):
+    """(cells with ``segment`` 0..k-1, centroid table with the scaling).
+
+    Rounds go on until no cell changes its segment.
+    """
     spark = gold.sparkSession
     ensure_checkpoint_dir(spark)
     features = SEGMENT_FEATURES
@@ -68,10 +71,12 @@ def segment_cells(gold: DataFrame, k: int = 4, seed: int = 7, max_rounds: int =
     while len(centroids) < kk:
         centroids.append(list(centroids[-1]))
 
-    previous = None
-    assigned = None
-    for _ in range(max_rounds):
-        assigned = _assign(scaled, centroids, features).checkpoint()
+    cells = scaled.withColumn("_was", F.lit(-1))
+    while True:
+        assigned = _assign(cells, centroids, features).checkpoint()
+        if assigned.where("segment <> _was").isEmpty():
+            break
+        cells = assigned.select(CELL, *features, F.col("segment").alias("_was"))
         means = {r["segment"]: r for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in features]).collect()}
         empty = [j for j in range(kk) if j not in means]
         if empty:
@@ -80,13 +85,8 @@ def segment_cells(gold: DataFrame, k: int = 4, seed: int = 7, max_rounds: int =
             for j, row in zip(empty, far):
                 new_centroids[j] = [row[c] for c in features]
             centroids = [c if c is not None else centroids[i] for i, c in enumerate(new_centroids)]
-            previous = None
             continue
-        new_centroids = [[float(means[j][c]) for c in features] for j in range(kk)]
-        if previous is not None and new_centroids == previous:
-            break
-        previous = new_centroids
-        centroids = new_centroids
+        centroids = [[float(means[j][c]) for c in features] for j in range(kk)]
     rows = [
         tuple([j] + list(cen) + [lo[c] for c in features] + [hi[c] for c in features])
         for j, cen in enumerate(centroids)

@@ -145,7 +145,8 @@ def fire_quarantine(spark: SparkSession, base_dir: str, namespace: str | None =
     """
     ns = catalog.ensure_namespace(spark, namespace or catalog.namespace_for(base_dir))
     good, bad = split_quarantine(raw_fires(spark, base_dir))
-    catalog.overwrite(good, catalog.table_name(ns, BRONZE_FIRES))
+    # the layout of the monthly loads, so that a month can be replaced afterwards
+    good.write.partitionBy("source_file").mode("overwrite").saveAsTable(catalog.table_name(ns, BRONZE_FIRES))
     catalog.overwrite(bad, catalog.table_name(ns, "fire_quarantine"))
     return spark.table(catalog.table_name(ns, "fire_quarantine")).select(
         "id", "source_file", "lat", "lon", "data_hora_gmt", "reason"
@@ -153,10 +154,7 @@ def fire_quarantine(spark: SparkSession, base_dir: str, namespace: str | None =
 
 
 def latest_copy_per_id(fires: DataFrame) -> DataFrame:
-    """One row per detection id: the copy from the greatest source file name.
-
-    A hash aggregate with ``max_by`` (partial aggregation on the map side), not a sort.
-    """
+    """One row per detection id: the copy from the greatest source file name."""
     cols = [c for c in fires.columns if c != "id"]
     picked = fires.groupBy("id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("source_file")).alias("_row")

@@ -123,18 +123,23 @@ def mask_cells(features: DataFrame, column: str, value) -> DataFrame:
     return fill_polygons(features.where(F.col(column) == F.lit(value)), keep=[])
 
 
+def _mask_name(table: str, code, usual) -> str:
+    """Each code has its own mask table; the usual one keeps the plain name."""
+    return table if code == usual else f"{table}_{str(code).encode().hex()}"
+
+
 def territory_mask(
     spark: SparkSession, base_dir: str, terrai_cod: int = 31101, namespace: str | None = None
 ) -> DataFrame:
-    """Cells of one indigenous territory, stored only if the mask table does not exist."""
-    name = catalog.table_name(_ns(spark, base_dir, namespace), SILVER_TERRITORY)
+    """Cells of one indigenous territory, stored only if its mask table does not exist."""
+    name = catalog.table_name(_ns(spark, base_dir, namespace), _mask_name(SILVER_TERRITORY, terrai_cod, 31101))
     catalog.create_if_absent(mask_cells(read_table(spark, base_dir, "indigenous_lands"), "terrai_cod", terrai_cod), name)
     return spark.table(name)
 
 
 def biome_mask(spark: SparkSession, base_dir: str, cod_bioma: str = "AMZ", namespace: str | None = None) -> DataFrame:
-    """Cells of one biome outline, stored only if the mask table does not exist."""
-    name = catalog.table_name(_ns(spark, base_dir, namespace), SILVER_BIOME)
+    """Cells of one biome outline, stored only if its mask table does not exist."""
+    name = catalog.table_name(_ns(spark, base_dir, namespace), _mask_name(SILVER_BIOME, cod_bioma, "AMZ"))
     catalog.create_if_absent(mask_cells(read_table(spark, base_dir, "biomes"), "cod_bioma", cod_bioma), name)
     return spark.table(name)
 
@@ -243,31 +248,24 @@ def fire_cluster_components(spark: SparkSession, base_dir: str) -> DataFrame:
         group_cols=["month"],
     )
     joined = nodes.join(labels.withColumnRenamed("node", CELL), on=["month", CELL])
-    w = Window.partitionBy("month", "label")
-    return joined.select(
-        "month",
-        CELL,
-        F.col("label").alias("cluster_id"),
-        F.count(F.lit(1)).over(w).cast("bigint").alias("cluster_cells"),
-        F.sum("fires").over(w).cast("bigint").alias("cluster_fires"),
+    # summed and joined back, so that no task needs a whole cluster
+    sizes = joined.groupBy("month", "label").agg(
+        F.count(F.lit(1)).alias("cluster_cells"), F.sum("fires").cast("bigint").alias("cluster_fires")
+    )
+    return joined.join(sizes, on=["month", "label"]).select(
+        "month", CELL, F.col("label").alias("cluster_id"), "cluster_cells", "cluster_fires"
     )
 
 
-def approx_distinct_fire_cells(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct burning cells per month, estimated with a HyperLogLog++ sketch.
+def approx_distinct_fire_cells(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
+    """Distinct burning cells per month, estimated in one pass.
 
-    Months whose estimate is small are recounted exactly (cheap for few cells), so
-    small counts are exact and large ones lie within the sketch's error.
+    The sketch keeps few values as they are, so small counts are exact; large ones have a
+    relative error of about ``1.04 / sqrt(2 ** lg_k)``.
     """
     fires = fire_cells(spark, base_dir).withColumn("month", month_of(F.col("data_hora_gmt")))
-    est = fires.groupBy("month").agg(
-        F.approx_count_distinct(CELL, rsd).alias("_est"), F.count(F.lit(1)).alias("fire_count")
-    )
-    small = est.where(F.col("_est") < 1000).select("month")
-    exact = fires.join(F.broadcast(small), on="month").groupBy("month").agg(F.count_distinct(CELL).alias("_exact"))
-    out = est.join(exact, on="month", how="left")
-    return out.select(
-        "month", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("est_cells"), "fire_count"
+    return fires.groupBy("month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(CELL, F.lit(lg_k))).alias("est_cells"), F.count(F.lit(1)).alias("fire_count")
     )
 
 
@@ -634,11 +632,12 @@ def regional_score_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``level`` 0 is a subdistrict, 1 a municipality subtotal, 2 a state subtotal and 3
     the grand total; a null code in the data is a group of its own, told apart from a
-    subtotal by ``level``.  Each gold cell counts in the subdistrict holding its centre.
+    subtotal by ``level``.  Each gold cell counts in the subdistrict holding its centre, and
+    cells outside the mesh in a group with null codes, so the grand total is all of gold.
     """
     gold = gold_scores(spark, base_dir)
     sub_cells = subdistrict_cells(spark, base_dir).select("sigla_uf", "cd_mun", "cd_subdist", CELL)
-    joined = sub_cells.join(gold, on=CELL)
+    joined = gold.join(sub_cells, on=CELL, how="left")
     g = joined.rollup("sigla_uf", "cd_mun", "cd_subdist").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("gold_cells"),

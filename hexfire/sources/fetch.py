@@ -9,10 +9,11 @@ target can be any shared filesystem Arrow supports; nothing passes through the d
 from __future__ import annotations
 
 import urllib.request
+import uuid
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexfire.session import run_dir
@@ -25,12 +26,14 @@ CHUNK = 1 << 20
 def _copy(url: str, target: str, timeout: float) -> tuple[int | None, str | None]:
     import pyarrow.fs as pafs
 
-    try:
+    if "://" in target or target.startswith("file:"):
         fs, path = pafs.FileSystem.from_uri(target)
-    except (pa.ArrowInvalid, ValueError):
+    else:
         fs, path = pafs.LocalFileSystem(), target
+    part = f"{path}.{uuid.uuid4().hex[:8]}.part"
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(path) as dst:
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(part) as dst:
             size = 0
             while True:
                 chunk = src.read(CHUNK)
@@ -38,21 +41,31 @@ def _copy(url: str, target: str, timeout: float) -> tuple[int | None, str | None
                     break
                 dst.write(chunk)
                 size += len(chunk)
+        fs.move(part, path)
         return size, None
     except Exception as exc:  # every failure is reported on its listing row
         return None, f"{type(exc).__name__}: {exc}"
 
 
 def fetch(listing: DataFrame, target_dir: str, timeout: float = 10.0) -> DataFrame:
-    """Copy every distinct listed URL into ``target_dir``; one result row per listing row."""
+    """Copy every distinct listed URL into ``target_dir``; one result row per listing row.
+
+    The folder is made if needed, and a file appears under its name once it is complete.  Of
+    several URLs with one last segment, all but the first get a number before the name.
+    """
     target_dir = target_dir.rstrip("/")
-    urls = listing.where(F.col("url").isNotNull()).select("url").distinct()
+    last = F.regexp_extract("url", "([^/]*)/*$", 1)
+    nth = F.row_number().over(Window.partitionBy("name").orderBy("url"))
+    urls = (
+        listing.where(F.col("url").isNotNull()).select("url", last.alias("name")).distinct()
+        .withColumn("nth", nth)
+        .select("url", F.when(F.col("nth") == 1, F.col("name")).otherwise(F.concat_ws("-", "nth", "name")).alias("name"))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out_url, out_name, out_size, out_err = [], [], [], []
-            for url in batch.column(0).to_pylist():
-                name = url.rstrip("/").rsplit("/", 1)[-1]
+            for url, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 size, err = _copy(url, f"{target_dir}/{name}", timeout)
                 out_url.append(url)
                 out_name.append(name)
@@ -63,9 +76,7 @@ def fetch(listing: DataFrame, target_dir: str, timeout: float = 10.0) -> DataFra
                 names=["url", "file_name", "size", "error"],
             )
 
-    results = urls.repartition(max(1, min(64, listing.sparkSession.sparkContext.defaultParallelism))).mapInArrow(
-        run, RESULT_SCHEMA
-    )
+    results = urls.repartition(listing.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, RESULT_SCHEMA)
     return listing.select("url").join(results, on="url", how="left")
 
 

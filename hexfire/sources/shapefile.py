@@ -205,7 +205,9 @@ def polygon_wkt(rings) -> str | None:
         shells, holes = holes, []
     polys = [[s] for s in shells]
     for h in holes:
-        owner = next((p for p in polys if _inside(h[0], p[0])), None)
+        # with islands in holes several shells contain the hole; its own is the smallest
+        around = [p for p in polys if _inside(h[0], p[0])]
+        owner = min(around, key=lambda p: abs(_signed_area(p[0])), default=None)
         if owner is None:
             polys.append([h])
         else:

@@ -1,7 +1,5 @@
 """The file fetcher, with local file:// URLs (no network needed)."""
 
-import os
-
 from hexfire.sources.fetch import fetch
 
 
@@ -13,7 +11,6 @@ def test_fetch_copies_reports_and_fetches_each_url_once(spark, tmp_path):
     missing = f"file://{src}/focos_mensal_br_202402.csv"
     listing = spark.createDataFrame([(good,), (good,), (missing,)], "url string")
     target = str(tmp_path / "out")
-    os.makedirs(target)
     rows = fetch(listing, target).collect()
     assert len(rows) == 3
     ok = [r for r in rows if r["url"] == good]
@@ -21,3 +18,13 @@ def test_fetch_copies_reports_and_fetches_each_url_once(spark, tmp_path):
     bad = [r for r in rows if r["url"] == missing][0]
     assert bad["size"] is None and bad["error"]
     assert (tmp_path / "out" / "focos_mensal_br_202401.csv").read_bytes().startswith(b"id,lat,lon")
+
+
+def test_files_with_one_name_are_all_kept(spark, tmp_path):
+    for folder, text in (("a", "one"), ("b", "second")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "x.csv").write_text(text)
+    listing = spark.createDataFrame([(f"file://{tmp_path}/{d}/x.csv",) for d in "ab"], "url string")
+    got = {r["file_name"]: r["size"] for r in fetch(listing, str(tmp_path / "new" / "out")).collect()}
+    assert got == {"x.csv": 3, "2-x.csv": 6}
+    assert sorted(p.name for p in (tmp_path / "new" / "out").iterdir()) == ["2-x.csv", "x.csv"]

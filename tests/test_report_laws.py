@@ -46,4 +46,6 @@ def test_regional_rollup_levels_add_up(spark):
         r["cd_subdist"]: r["gold_cells"]
         for r in grid_jobs.scores_by_subdistrict(spark, base).where("gold_cells > 0").collect()
     }
+    outside = by_sub.pop(None)  # cells beyond the mesh; test_safe_loads compares the total with gold
+    assert outside == totals[3] - sum(direct.values())
     assert by_sub == direct
