@@ -19,7 +19,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     that joins on skewed keys get exchanges that adaptive execution can split.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
