@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexfire.llm.tables import saved, text_slices
-from hexfire.llm.tokens import encoder, spaced_words
+from hexfire.llm.tokens import encoder
 from hexfire.session import ensure_package
 
 SLICE_BYTES = 2 << 20
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
-            ids, bounds = encoder(tokenizer, spaced_words).encode(part.column("text").fill_null("").to_pylist(), end)
+            ids, bounds = encoder(tokenizer).encode(part.column("text"), end)
             count = np.diff(bounds)
             pieces = -(-count // size)
             row = np.repeat(np.arange(len(count)), pieces)

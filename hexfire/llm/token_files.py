@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hexfire.llm import simple8b
 from hexfire.llm.tables import text_slices
-from hexfire.llm.tokens import encoder, words
+from hexfire.llm.tokens import encoder
 from hexfire.session import ensure_package
 
 MAGIC = int.from_bytes(b"S8B1", "little")
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int) -> N
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", BLOCK_BYTES):
-            ids, bounds = encoder(tokenizer, words).encode(part.column("text").fill_null("").to_pylist(), end)
+            ids, bounds = encoder(tokenizer).encode(part.column("text"), end)
             yield pa.RecordBatch.from_arrays([pa.array([_block(part.column("doc_id").fill_null(NO_ID).to_numpy(), ids, bounds)], pa.binary())], ["block"])
 
     ordered = docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")

@@ -5,13 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hexfire.llm import packing, simple8b, token_files
 from hexfire.llm.queries import packed_documents
 from hexfire.llm.queries import token_files as documents_in_token_files
-from hexfire.llm.tokens import Encoder, spaced_words, vocabulary, words
+from hexfire.llm.tokens import Encoder, vocabulary
 
 # Made-up texts with odd white space, marks, special tokens and a long run
 TEXTS = [None, "", " ", "a  b", "One\n\ntwo  three\t \tfour", " lead", "trail ", "<|endoftext|> a<|endoftext|>b", "b́ ́c    x \x85 y", "don't 'S 12345", "x" * 3000, "the cat " * 2500]
@@ -27,11 +28,14 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("name, chunks", [("word_bpe_49k.json", words), ("byte_bpe_50k.json", spaced_words)])
-def test_cached_encoding_equals_the_library(name, chunks):
-    encoder = Encoder(vocabulary(name), chunks)
-    for texts in (TEXTS, TEXTS[::-1], []):
-        ids, bounds = encoder.encode([t or "" for t in texts], 1)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cached_encoding_equals_the_library(name):
+    encoder, rng = Encoder(vocabulary(name)), random.Random(5)
+    # random strings of the characters at which chunks begin, and of some that look like them
+    parts = [*" \n\t.,'|<>aBsé×÷t1\u3000\u0301", "<|endoftext|>", "'re"]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(5000)]
+    for texts in (TEXTS, TEXTS[::-1], [], mixed):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()), 1)
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == plain(name, texts, 1)
 
 
