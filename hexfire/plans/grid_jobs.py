@@ -567,6 +567,47 @@ def territory_fire_pressure(spark: SparkSession, base_dir: str, k: int = 2) -> D
     )
 
 
+def cell_label_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every gold cell with its hexadecimal label and scores, for map tools that key cells by text."""
+    return gold_scores(spark, base_dir).select(CELL, cell_label(CELL).alias("h3_index"), "impact_score", "critical_score")
+
+
+def fire_recurrence_by_territory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months with fire in each burning cell of each indigenous territory, to find chronically burning land.
+
+    A cell counts once for a territory stored as several features, and under each territory that
+    claims it.
+    """
+    territories = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands", ["terrai_cod"]), "terrai_cod")
+    # one row per cell before the join, so a hot cell is one row, not many
+    fires = fire_cells(spark, base_dir, ["data_hora_gmt"]).groupBy(CELL).agg(
+        F.count_distinct(month_of(F.col("data_hora_gmt"))).cast("int").alias("months_with_fire"),
+        F.count(F.lit(1)).alias("fire_count"),
+    )
+    return territories.join(fires, on=CELL).select("terrai_cod", CELL, "months_with_fire", "fire_count")
+
+
+def protected_land_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of an indigenous territory and a conservation unit that claim the same cells.
+
+    ``territory_share`` and ``unit_share`` tell how much of each is shared.
+    """
+    ensure_checkpoint_dir(spark)
+    # both sets of cells are counted as a whole and joined with each other
+    territories = _distinct_cells(layer_cells(spark, base_dir, "indigenous_lands", ["terrai_cod"]), "terrai_cod").checkpoint()
+    units = _distinct_cells(layer_cells(spark, base_dir, "conservation_units", ["gid"]), "gid").checkpoint()
+    shared = territories.join(units, on=CELL).groupBy("terrai_cod", "gid").agg(F.count(F.lit(1)).alias("shared_cells"))
+    territory_size = territories.groupBy("terrai_cod").agg(F.count(F.lit(1)).alias("_territory"))
+    unit_size = units.groupBy("gid").agg(F.count(F.lit(1)).alias("_unit"))
+    return shared.join(territory_size, on="terrai_cod").join(unit_size, on="gid").select(
+        "terrai_cod",
+        "gid",
+        "shared_cells",
+        (F.col("shared_cells") / F.col("_territory")).alias("territory_share"),
+        (F.col("shared_cells") / F.col("_unit")).alias("unit_share"),
+    )
+
+
 def score_history_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cell scored separately for every detection month with fires."""
     fires = fire_cells(spark, base_dir).withColumn("month", month_of(F.col("data_hora_gmt")))

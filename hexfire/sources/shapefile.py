@@ -173,8 +173,8 @@ def _fmt(v: float) -> str:
     return repr(float(v))
 
 
-def _coords(points) -> str:
-    return ", ".join(f"{_fmt(x)} {_fmt(y)}" for x, y in points)
+def _coords(points, number=_fmt) -> str:
+    return ", ".join(f"{number(x)} {number(y)}" for x, y in points)
 
 
 def _signed_area(ring) -> float:
@@ -193,8 +193,11 @@ def _inside(pt, ring) -> bool:
     return c
 
 
-def polygon_wkt(rings) -> str | None:
-    """WKT of shapefile rings: clockwise rings are shells, the others holes of a shell."""
+def polygon_wkt(rings, number=_fmt) -> str | None:
+    """WKT of shapefile rings: clockwise rings are shells, the others holes of a shell.
+
+    ``number`` writes a coordinate as text.
+    """
     rings = [r for r in rings if len(r) >= 4]
     if not rings:
         return None
@@ -212,14 +215,17 @@ def polygon_wkt(rings) -> str | None:
             polys.append([h])
         else:
             owner.append(h)
-    body = ["(" + ", ".join("(" + _coords(r) + ")" for r in p) + ")" for p in polys]
+    body = ["(" + ", ".join("(" + _coords(r, number) + ")" for r in p) + ")" for p in polys]
     if len(body) == 1:
         return "POLYGON " + body[0]
     return "MULTIPOLYGON (" + ", ".join(body) + ")"
 
 
-def shape_wkt(content: bytes) -> str | None:
-    """WKT of one .shp record's content (x, y only); None for a null shape."""
+def shape_wkt(content: bytes, number=_fmt) -> str | None:
+    """WKT of one .shp record's content (x, y only); None for a null shape.
+
+    ``number`` writes a polygon's coordinates as text.
+    """
     if len(content) < 4:
         return None
     (kind,) = struct.unpack("<i", content[:4])
@@ -240,7 +246,7 @@ def shape_wkt(content: bytes) -> str | None:
         pts = [(flat[2 * i], flat[2 * i + 1]) for i in range(n_points)]
         rings = [pts[parts[i] : parts[i + 1]] for i in range(n_parts)]
         if kind in POLYGON_TYPES:
-            return polygon_wkt(rings)
+            return polygon_wkt(rings, number)
         if len(rings) == 1:
             return "LINESTRING (" + _coords(rings[0]) + ")"
         return "MULTILINESTRING (" + ", ".join("(" + _coords(r) + ")" for r in rings) + ")"
