@@ -376,7 +376,8 @@ def outline_cells(features: DataFrame, geometry: str = "geometry", res: int = DE
     """Cells the outline of each distinct geometry passes through: (_gk1, _gk2, h3_10_id).
 
     The outline is sampled at an eighth of the cell spacing, so every cell the outline
-    crosses is found or is next to a found one.  Work grows with the perimeter only.
+    crosses is found or is next to a found one; all of these are tested exactly.  Work
+    grows with the perimeter only.
     """
     distinct = (
         features.where(F.col(geometry).isNotNull())
@@ -399,8 +400,7 @@ def outline_cells(features: DataFrame, geometry: str = "geometry", res: int = DE
                 t = np.concatenate([np.linspace(0.0, 1.0, k + 1) for k in n])
                 xs = x1[e] + t * (x2[e] - x1[e])
                 ys = y1[e] + t * (y2[e] - y1[e])
-                cells = np.unique(grid.geo_to_cell(ys, xs, res))
-                cells = cells[cells >= 0]
+                cells = _crossed_cells(x1, y1, x2, y2, e, grid.geo_to_cell(ys, xs, res))
                 a1.append(np.full(len(cells), g1, dtype=np.int64))
                 a2.append(np.full(len(cells), g2, dtype=np.int32))
                 ac.append(cells)
@@ -410,6 +410,47 @@ def outline_cells(features: DataFrame, geometry: str = "geometry", res: int = DE
     return distinct.mapInArrow(outline, "_gk1 bigint, _gk2 int, h3_10_id bigint")
 
 
+def _crossed_cells(x1, y1, x2, y2, edge, cell) -> np.ndarray:
+    """Cells that some edge passes through, out of each edge's sampled cells and their neighbours."""
+    edge, cell = edge[cell >= 0], cell[cell >= 0]
+    new = np.r_[True, (edge[1:] != edge[:-1]) | (cell[1:] != cell[:-1])][: len(cell)]
+    edge, cell = edge[new], cell[new]
+    near = grid.grid_disk(cell, 1)
+    edge, near = np.repeat(edge, near.shape[1])[near.ravel() >= 0], near.ravel()[near.ravel() >= 0]
+    cells, place = np.unique(near, return_inverse=True)
+    pairs = np.unique(edge * len(cells) + place)
+    edge, place = np.divmod(pairs, max(len(cells), 1))
+
+    corner_x, corner_y, whole = _corners(cells)
+    ax, ay, bx, by = (a[edge][:, None] for a in (x1, y1, x2, y2))
+    cx, cy = corner_x[place], corner_y[place]
+    dx, dy = np.roll(cx, -1, 1) - cx, np.roll(cy, -1, 1) - cy
+    # how far inside of each side both ends of the edge lie, and the stretch of it that is inside of all
+    start, stop = dx * (ay - cy) - dy * (ax - cx), dx * (by - cy) - dy * (bx - cx)
+    change = stop - start
+    at = -start / np.where(change == 0, 1, change)
+    enters = np.where(change > 0, at, 0).max(1)
+    leaves = np.where(change < 0, at, 1).min(1)
+    crossed = (np.maximum(enters, 0) <= np.minimum(leaves, 1)) & ((change != 0) | (start >= 0)).all(1)
+    return cells[np.unique(place[crossed | ~whole[place]])]
+
+
+def _corners(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Corners of cells, counter-clockwise: each is the mean of three cell centres that surround it.
+
+    The last array is false for the twelve pentagons, whose corners are not given.
+    """
+    ring = grid.grid_disk(cells, 1)
+    ring = ring[ring != cells[:, None]].reshape(len(cells), 6)
+    whole = (ring >= 0).all(1)
+    lat, lon = grid.cell_to_geo(cells)
+    ring_lat, ring_lon = grid.cell_to_geo(np.where(ring >= 0, ring, cells[:, None]).ravel())
+    dx, dy = ring_lon.reshape(ring.shape) - lon[:, None], ring_lat.reshape(ring.shape) - lat[:, None]
+    order = np.argsort(np.arctan2(dy, dx), axis=1)
+    dx, dy = np.take_along_axis(dx, order, 1), np.take_along_axis(dy, order, 1)
+    return lon[:, None] + (dx + np.roll(dx, -1, 1)) / 3, lat[:, None] + (dy + np.roll(dy, -1, 1)) / 3, whole
+
+
 def outline_cells_of(features: DataFrame, keep: list[str], geometry: str = "geometry", res: int = DEFAULT_RES) -> DataFrame:
     """Outline cells of each feature with the ``keep`` columns of the feature."""
     cells = outline_cells(features, geometry, res)
@@ -420,8 +461,7 @@ def outline_cells_of(features: DataFrame, keep: list[str], geometry: str = "geom
 def touching_cells(features: DataFrame, geometry: str = "geometry", res: int = DEFAULT_RES) -> DataFrame:
     """Cells a polygon touches: centre-in-polygon cells plus the cells its outline crosses.
 
-    The outline is sampled at a fifth of the cell edge length, so a patch smaller than a
-    cell still yields the cell(s) it lies in.
+    A patch smaller than a cell still yields the cell(s) it lies in.
     """
     cols = features.columns
     fill = geometry_cells(features, geometry, res)
