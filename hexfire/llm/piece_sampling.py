@@ -59,6 +59,8 @@ class Pieces:
         hashes = np.array([mix(((t + np.uint64(1)) * _powers(_BASE, len(t))).sum(keepdims=True))[0] for t in text])
         order = np.argsort(hashes)
         self.hashes, self.ids, self.logs = hashes[order], np.array(own)[order], np.log(share / total)[order]
+        self.leading = np.zeros(1 << 20, bool)  # the first 20 bits of all hashes, which rule out most substrings
+        self.leading[self.hashes >> np.uint64(44)] = True
         self.byte_log = float(np.log(byte / total))
         self.first_byte = self.model.piece_to_id("<0x00>")
 
@@ -102,6 +104,8 @@ class Lattice:
         for k in range(1, LONGEST + 1):
             at = np.flatnonzero(left >= k)
             value = mix((upto[at + k] - upto[at]) * back[at])
+            likely = vocabulary.leading[value >> np.uint64(44)]
+            at, value = at[likely], value[likely]
             place = np.minimum(np.searchsorted(vocabulary.hashes, value), len(vocabulary.hashes) - 1)
             there = vocabulary.hashes[place] == value
             logs[at[there], k - 1], self.ids[at[there], k - 1] = vocabulary.logs[place[there]], vocabulary.ids[place[there]]
@@ -111,14 +115,17 @@ class Lattice:
         total = np.zeros(n + LONGEST)
         order = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-        for a, b in zip(bounds, bounds[1:]):
-            at = order[a:b]
-            ways = logs[at] + total[at[:, None] + np.arange(1, LONGEST + 1)]
-            top = ways.max(1)
-            total[at] = top + np.log(np.exp(ways - top[:, None]).sum(1))
-            logs[at] = ways - total[at][:, None]
-        self.logs = logs  # of each piece, given that a path comes by here
-        self.chance = np.exp(logs)
+        self.logs, self.chance = logs, np.zeros_like(logs)  # of each piece, given that a path comes by here
+        for to_end, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
+            at, width = order[a:b], min(to_end, LONGEST)
+            ways = logs[at, :width] + total[at[:, None] + np.arange(1, width + 1)]
+            top = ways.max(1, keepdims=True)
+            chance = np.exp(ways - top)
+            whole = chance.sum(1, keepdims=True)
+            total[at] = (top + np.log(whole))[:, 0]
+            logs[at, :width] = ways - total[at][:, None]
+            self.chance[at, :width] = chance / whole
+        self.upto = np.cumsum(self.chance, 1)
 
     def walk(self, words: np.ndarray, at: np.ndarray, noise) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Free draws from places ``at`` in ``words`` to their ends: word, place and length of each piece."""
@@ -128,12 +135,12 @@ class Lattice:
             words, at = words[on], at[on]
             if not len(at):
                 return tuple(map(np.concatenate, zip(*out)))
-            size = self.draw(at, self.chance[at], noise(words, at))
+            size = self.draw(self.upto[at], noise(words, at))
             out.append((words, at, size))
             at = at + size
 
-    def draw(self, at: np.ndarray, chance: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        upto = np.cumsum(chance, 1)
+    def draw(self, upto: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+        """Lengths of pieces, from the summed chances of all lengths up to each."""
         return (upto <= (uniform * upto[:, -1])[:, None]).sum(1).clip(0, LONGEST - 1) + 1
 
 
@@ -196,7 +203,7 @@ def _segment(vocabulary: Pieces, texts: list[str], seeds: np.ndarray, k: int) ->
             chance = lattice.chance[at].copy()
             for row, d in enumerate(live):
                 chance[row, np.array(chosen[d][5]) - 1] = 0
-            size = lattice.draw(at, chance, uniform(words, at, sample + 1, 2))
+            size = lattice.draw(np.cumsum(chance, 1), uniform(words, at, sample + 1, 2))
             for d, length in zip(live, size):
                 barred[d], branched[d] = (*chosen[d][5], int(length)), chosen[d][2]
             parts.append((words, at, size))
