@@ -12,7 +12,7 @@ smallest distance.  Lists are cut into parts of bounded size, however many vecto
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ COPIES = 4
 # A vector is posted to centroids whose squared distance is at most this many times the nearest one's.
 BOUNDARY = 1.5
 NEIGHBOURS = 12
+# How many times wider a search gets, step by step, for queries that found too few candidates.
+WIDER = (2.0, 8.0, np.inf)
 
 
 @dataclass
@@ -53,8 +55,13 @@ class Lists:
         return rows, near[rows, nth]
 
     def searched(self, queries: np.ndarray, ratio: float | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and lists that a search looks through, by a best-first walk over the graph of centroids."""
+        """Rows and lists that a search looks through, by a best-first walk over the graph of centroids.
+
+        An infinite ratio takes all lists.
+        """
         ratio = ratio or self.ratio
+        if np.isinf(ratio):
+            return np.nonzero(np.ones((len(queries), len(self.centroids)), bool))
         queries = alike(queries, self.centroids[:, :-1])[0]
         scale = np.sqrt(self.longest / np.maximum((queries * queries).sum(1, keepdims=True), 1e-300))
         queries = np.column_stack([queries * scale, np.zeros(len(queries))])
@@ -136,12 +143,25 @@ def nearest(queries: DataFrame, candidates: DataFrame, model: Lists, k: int) ->
     Both tables have ``vec_id`` (long) and ``embedding`` (array of doubles), without nulls.  A candidate
     with the query's own id is not one for it.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score`` (double, from the original vectors); ties go to the smaller vec_id.  A query whose lists
-    hold fewer than ``k`` candidates gets all of these.  Rows that share a vec_id are found once, with
-    the highest score.
+    hold fewer than ``k`` candidates is searched again in more lists, in the end in all.  Rows that share
+    a vec_id are found once, with the highest score.
     """
     ensure_package(queries.sparkSession)
-    posted, asked = (saved(df.select("vec_id", "embedding").mapInArrow(_by_list(model, how), "list int, n long, ids binary, vectors binary"), how) for df, how in ((candidates, "posted"), (queries, "searched")))
-    posted, asked = _in_parts(posted), _in_parts(asked).withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
+    posted = _in_parts(_gathered(candidates, model, "posted"))
+    found = saved(_found(queries, posted, model, k), "nearest")
+    for wider in WIDER:
+        full = found.groupBy("query_id").count().where(F.col("count") >= k)
+        queries = saved(queries.select("vec_id", "embedding").join(full, F.col("vec_id") == F.col("query_id"), "left_anti"), "short")
+        if queries.isEmpty():
+            break
+        more = _found(queries, posted, replace(model, ratio=model.ratio * wider), k)
+        found = saved(_merged(found.drop("rank").unionByName(more.drop("rank")), k), "nearest")
+    return found
+
+
+def _found(queries: DataFrame, posted: DataFrame, model: Lists, k: int) -> DataFrame:
+    """The ``k`` best candidates in the lists that each query looks through."""
+    asked = _in_parts(_gathered(queries, model, "searched")).withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,10 +170,17 @@ def nearest(queries: DataFrame, candidates: DataFrame, model: Lists, k: int) ->
                 vectors, asked = (np.frombuffer(b"".join(row[c])).reshape(len(i), -1) for c, i in (("vectors", ids), ("query_vectors", query_ids)))
                 yield _scored(query_ids, asked, ids, vectors, k)
 
-    found = posted.join(asked, "list").mapInArrow(score, "query_id long, vec_id long, score double")
+    return _merged(posted.join(asked, "list").mapInArrow(score, "query_id long, vec_id long, score double"), k)
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
     return best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
 
+def _gathered(vectors: DataFrame, model: Lists, how: str) -> DataFrame:
+    return saved(vectors.select("vec_id", "embedding").mapInArrow(_by_list(model, how), "list int, n long, ids binary, vectors binary"), how)
+
+
 def _by_list(model: Lists, how: str):
     """Gathers the vectors of a batch that are posted to, or look through, one list."""
     width = model.centroids.shape[1] - 1
@@ -181,14 +208,19 @@ def _in_parts(gathered: DataFrame) -> DataFrame:
 
 
 def _scored(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    """Each query's ``k`` best vectors, and any that tie with the last of them."""
+    """Each query's ``k`` best vec_ids, each with its highest score."""
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    distinct, starts, which = np.unique(ids, return_index=True, return_inverse=True)
     scores = queries @ vectors.T
     scores[query_ids[:, None] == ids] = -np.inf
-    last = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+    last = np.partition(np.maximum.reduceat(scores, starts, axis=1), -min(k, len(distinct)), axis=1)[:, -min(k, len(distinct))]
     rows, columns = np.nonzero((scores >= last[:, None] - 1e-9 * (1 + np.abs(last[:, None]))) & (scores > -np.inf))
     # summed anew in one order for all pairs, so that equal vectors get equal scores
     exact = (queries[rows] * vectors[columns]).sum(1)
-    keep = np.lexsort((ids[columns], -exact, rows))
+    keep = np.lexsort((which[columns], -exact, rows))
+    # the first of each query's rows with one vec_id has its highest score
+    keep = keep[np.sort(np.unique((rows * len(distinct) + which[columns])[keep], return_index=True)[1])]
     rows, columns, exact = rows[keep], columns[keep], exact[keep]
     keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
     return pa.RecordBatch.from_arrays([pa.array(query_ids[rows[keep]]), pa.array(ids[columns[keep]]), pa.array(exact[keep])], ["query_id", "vec_id", "score"])

@@ -67,6 +67,31 @@ def test_posting_lists_find_most_neighbours(spark, monkeypatch):
     assert [v for q, _, v, _ in got if q == 1020] == [0, *range(1000, 1009)] or scores[17].max() > x[0] @ x[0] + 1e-9
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    rng = np.random.default_rng(4)
+    rows = {k: rng.normal(size=6).tolist() for k in range(60)}
+    table = spark.createDataFrame([(k, v, None) for k, v in rows.items() for _ in range(3)] + [(7, [0.0] * 6, None)], SCHEMA)
+    one_list = posting_lists.fit(table, lists=1)
+    got = rows_of(posting_lists.nearest(table.where("vec_id < 5"), table, one_list, 20))
+    want = sorted(expected({k: rows[k] for k in range(5)}, rows, 20))
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+
+
+def test_a_query_with_small_lists_finds_k_candidates(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 4)) * 0.1 + [5, 0, 0, 0]
+    x[:3] = [[0, 9, 0, 0], [0, 9, 0.1, 0], [0, 9, 0, 0.1]]  # far from all others
+    rows = {k: v.tolist() for k, v in enumerate(x)}
+    table = spark.createDataFrame([(k, v, None) for k, v in rows.items()], SCHEMA)
+    model = posting_lists.fit(table, k=2)
+    model.centroids = np.vstack([model.centroids, model.lifted(x[:1])])
+    model.graph = posting_lists._graph(model.centroids)
+    model.ratio = 1.0
+    got = rows_of(posting_lists.nearest(table.where("vec_id IN (0, 50)"), table, model, 30))
+    assert [sum(q == a for a, *_ in got) for q in (0, 50)] == [30, 30]
+    assert {v for q, _, v, _ in got if q == 0} >= {1, 2}
+
+
 def test_embeddings_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = {r.vec_id: r.embedding for r in whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")).collect()}
