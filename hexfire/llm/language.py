@@ -151,15 +151,15 @@ def _linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """The language of a text column: a struct of ``lang`` and ``score`` (0 to 1).
+    """The language of a text column: a struct of ``lang``, ``score`` (0 to 1) and ``has_letter``.
 
     ``lang`` is one of the learned values, or ``und`` with score 0 if the text is null or has no
-    letter, or if nothing was learned.
+    letter, or if nothing was learned.  ``has_letter`` tells these cases apart.
     """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, has_letter boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, letters = [], [], []
         for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SLICE_BYTES):
             column = part.column("text")
             data, offsets = text_bytes(column)
@@ -172,8 +172,9 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                 name[has_letter], score[has_letter] = model.predict(gram_shares(data, offsets)[has_letter])
             names.append(name)
             scores.append(score)
+            letters.append(has_letter)
         join = lambda parts: np.concatenate(parts) if parts else np.zeros(0)
-        return pa.StructArray.from_arrays([pa.array(join(names), pa.string()), pa.array(join(scores), pa.float64())], ["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array(join(names), pa.string()), pa.array(join(scores), pa.float64()), pa.array(join(letters).astype(bool))], ["lang", "score", "has_letter"])
 
     return predict(text)
 
