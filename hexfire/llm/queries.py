@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexfire.llm import language_model, posting_lists
+from hexfire.llm.alignment import align
+from hexfire.llm.bit_planes import cluster_vectors
 from hexfire.llm.exact_search import exact_top_k
 from hexfire.llm.language import fit, held_out, language_of
 from hexfire.llm.near_duplicates import near_duplicates
 from hexfire.llm.packing import pack, token_pieces
+from hexfire.llm.phrase_index import build_index, find_phrases
 from hexfire.llm.piece_sampling import sample_segmentations
 from hexfire.llm.repeated_text import remove_repeated_text
 from hexfire.llm.tables import saved
@@ -87,3 +92,28 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct random segmentations of each document, with a checksum of their piece ids."""
     samples = sample_segmentations(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"), k=2)
     return samples.select("doc_id", "rank", "log_probability", "inclusion", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all vectors in whole 1024ths, with each cluster's summed distances and its centroid's hash."""
+    found, centroids = cluster_vectors(read_table(spark, folder, "embeddings"), k=8, rounds=10, seed=3, scale=1024)
+    found = saved(found, "clusters")
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    rows = [(c, sums[c], sum(sums.values()), hashlib.sha256(",".join(map(str, centroids[c])).encode()).hexdigest()) for c in sums]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document, and how their tokens overlap."""
+    found = align(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"), "n_group_links")
+
+
+def benchmark_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold runs of ten words of the benchmark's items, and how many of their words are in them."""
+    found = find_phrases(build_index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"), length=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
+    )
