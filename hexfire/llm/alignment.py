@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from hexfire.llm.sparse import incidence, membership, product, transposed
 from hexfire.llm.tables import saved, text_bytes, text_slices
 
-MOST_WORDS = 400_000
+MOST_WORDS = 300_000
 TOGETHER = 200
-LEARN_CHARS = 1_000_000
-CHAPTER_BYTES = 8 << 20
+LEARN_CHARS = 250_000
+CHAPTER_BYTES = 4 << 20
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
 

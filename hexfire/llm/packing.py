@@ -24,13 +24,13 @@ from hexfire.session import ensure_package
 SLICE_BYTES = 2 << 20
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end: int, size: int = 1024, width: int = 4) -> DataFrame:
     """Tokenised documents, cut where they are longer than ``size``.
 
     ``docs`` needs ``doc_id`` and ``text`` (null: empty); other columns are ignored.  Each document's
     ids are followed by ``end``.  Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and
-    ``ids`` (binary, little-endian unsigned 32-bit).  The first piece takes what the others, of
-    ``size`` tokens each, leave.
+    ``ids`` (binary, little-endian, ``width`` bytes for each id).  The first piece takes what the others,
+    of ``size`` tokens each, leave.
     """
     ensure_package(docs.sparkSession)
 
@@ -43,8 +43,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) ->
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             stop = count[row] - (pieces[row] - 1 - piece) * size
             start = np.maximum(stop - size, 0)
-            offsets = np.append(bounds[row] + start, len(ids)).astype(np.int32) * 4
-            data = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+            offsets = np.append(bounds[row] + start, len(ids)).astype(np.int32) * width
+            data = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(f"<u{width}"))])
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), *map(pa.array, (piece.astype(np.int32), start, stop - start)), data], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -142,13 +142,15 @@ def best_fit(counts: dict[int, int], size: int) -> np.ndarray:
 
 def packed_sequences(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFrame:
     """Training sequences: ``sequence_id``, ``doc_ids`` and ``input_ids`` in order, and ``n_tokens``."""
-    placed = pack(saved(token_pieces(docs, tokenizer, end, size), "pieces"), size)
+    # every id moves between tasks twice, so it takes two bytes if the vocabulary allows that
+    width = 2 if max(end, len(encoder(tokenizer).edge) - 1) < 1 << 16 else 4
+    placed = pack(saved(token_pieces(docs, tokenizer, end, size, width), "pieces"), size)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids", "length")))
     whole = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = np.frombuffer(b"".join(x for x in batch.column("ids").to_pylist()), "<u4").astype(np.int32)
+            data = np.frombuffer(b"".join(x for x in batch.column("ids").to_pylist()), f"<u{width}").astype(np.int32)
             ends = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())]).astype(np.int32)
             yield batch.set_column(2, "input_ids", pa.ListArray.from_arrays(ends, pa.array(data)))
 
