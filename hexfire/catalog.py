@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -75,6 +76,61 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
         spark.conf.set(key, previous)
 
 
+def empty_partition(spark: SparkSession, name: str, column: str, value: str | int) -> None:
+    """Replace one partition of a table by no rows."""
+    others = [c for c in spark.table(name).columns if c != column]
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = :value) SELECT {', '.join(['NULL'] * len(others))} WHERE false", {"value": value})
+
+
+def replace_rows(name: str, gone: DataFrame, new: DataFrame, partition: str) -> int:
+    """Take the rows whose keys ``gone`` lists out of a table and add ``new``; returns how many partitions changed.
+
+    The table is partitioned by ``partition``, whose values are never null; the columns of ``gone`` are the
+    keys.  Only partitions in which rows differ afterwards are written, so doing the same again writes nothing.
+    """
+    from hexfire.session import stored
+
+    spark, keys = gone.sparkSession, gone.columns
+    current = spark.table(name)
+    before = stored(current.join(gone, keys, "left_semi"), "rows-before")
+    after = stored(new.select(*current.columns), "rows-after")
+    differ = before.exceptAll(after).union(after.exceptAll(before))
+    changed = [r[0] for r in differ.select(partition).distinct().collect()]
+    if not changed:
+        return 0
+    within = F.col(partition).isin(changed)
+    merged = stored(current.where(within).join(gone, keys, "left_anti").union(after.where(within)), "merged")
+    overwrite_partitions(merged, name)
+    for value in set(changed) - {r[0] for r in merged.select(partition).distinct().collect()}:
+        empty_partition(spark, name, partition, value)
+    return len(changed)
+
+
+def publish(df: DataFrame, name: str) -> str:
+    """Store ``df`` as a new version of ``name`` and let readers see it once it is complete.
+
+    Readers use the view ``name``; each version is a table of its own, ``<name>_v<number>``.  If the write
+    fails, the view still shows the version before.  Returns the version's table name.
+    """
+    number = len(versions(df.sparkSession, name)) + 1
+    version = f"{name}_v{number:05d}_{uuid.uuid4().hex[:6]}"
+    df.write.saveAsTable(version)
+    make_current(df.sparkSession, name, version)
+    return version
+
+
+def versions(spark: SparkSession, name: str) -> list[str]:
+    """The published versions of ``name``, oldest first."""
+    namespace, table = name.split(".")
+    found = [t.name for t in spark.catalog.listTables(namespace, f"{table}_v*")]
+    return [f"{namespace}.{t}" for t in sorted(found) if re.fullmatch(rf"{table}_v\d+_\w+", t)]
+
+
+def make_current(spark: SparkSession, name: str, version: str) -> None:
+    """Let readers of ``name`` see a published version, for example an earlier one."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+
+
 UPSERT_BUCKETS = 64
 BUCKET = "_bucket"
 

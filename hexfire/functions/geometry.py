@@ -234,3 +234,15 @@ def points_in_polygon(px, py, x1, y1, x2, y2, part):
     out = np.empty(n, dtype=bool)
     out[order] = inside_sorted
     return out
+
+
+_PAIR = re.compile(r"(-?[\d.]+(?:[eE][-+]?\d+)?) (-?[\d.]+(?:[eE][-+]?\d+)?)")
+EARTH_RADIUS = 6378137.0  # metres, of the sphere that Web Mercator projects
+
+
+def mercator_to_degrees(text: str) -> str:
+    """WKT in Web Mercator metres (EPSG:3857) as WKT in degrees, with seven decimals."""
+    x, y = np.array(_PAIR.findall(text), np.float64).reshape(-1, 2).T / EARTH_RADIUS
+    lon, lat = np.degrees(x), np.degrees(2 * np.arctan(np.exp(y)) - np.pi / 2)
+    pairs = iter([f"{a:.7f} {b:.7f}" for a, b in zip(lon.tolist(), lat.tolist())])
+    return _PAIR.sub(lambda _: next(pairs), text)

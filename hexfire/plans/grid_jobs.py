@@ -7,12 +7,15 @@ cell id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexfire import catalog
 from hexfire.functions.cells import cell_centre, cell_label, cell_parent, grid_disk
 from hexfire.operators import gold as G
+from hexfire.operators.compact_masks import compact
 from hexfire.operators.connected import label_tiled_components
 from hexfire.operators.fires import month_of
 from hexfire.operators.polyfill import (
@@ -37,6 +40,7 @@ SILVER_CONSERVATION = "silver_h3_conservation_units"
 SILVER_DEFORESTATION = "silver_h3_desmatamento"
 SILVER_BIOME = "silver_h3_bioma"
 SILVER_SUBDISTRICTS = "silver_h3_subdistritos"
+COMPACT_MASKS = "silver_h3_compact_masks"
 GOLD = "gold_h3_score"
 
 
@@ -118,6 +122,19 @@ def index_subdistricts(spark: SparkSession, base_dir: str, namespace: str | None
     return spark.table(name)
 
 
+# the layers of protected land and the column that names an area
+PROTECTED_AREAS = {"indigenous_lands": "terrai_cod", "conservation_units": "cd_cnuc"}
+
+
+def protected_area_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells of every indigenous territory and conservation unit: ``layer``, ``area_code`` and the cell, once each."""
+    parts = [
+        layer_cells(spark, base_dir, layer, [code]).select(F.lit(layer).alias("layer"), F.col(code).cast("string").alias("area_code"), CELL)
+        for layer, code in PROTECTED_AREAS.items()
+    ]
+    return reduce(DataFrame.union, parts).distinct()
+
+
 def mask_cells(features: DataFrame, column: str, value) -> DataFrame:
     """One-column mask of the cells of the features with column == value (not de-duplicated)."""
     return fill_polygons(features.where(F.col(column) == F.lit(value)), keep=[])
@@ -144,6 +161,21 @@ def biome_mask(spark: SparkSession, base_dir: str, cod_bioma: str = "AMZ", names
     return spark.table(name)
 
 
+def compact_area_masks(spark: SparkSession, base_dir: str, namespace: str | None = None) -> DataFrame:
+    """Biomes, indigenous territories and conservation units as cells of mixed resolution, stored.
+
+    Features that share a code are one area.  ``compact_masks.areas_with`` joins cells with the stored table.
+    """
+    codes = {"biomes": "cod_bioma", "indigenous_lands": "terrai_cod", "conservation_units": "gid"}
+    parts = [
+        layer_cells(spark, base_dir, layer, [code]).select(F.lit(layer).alias("layer"), F.col(code).cast("string").alias("area_code"), CELL)
+        for layer, code in codes.items()
+    ]
+    name = catalog.table_name(_ns(spark, base_dir, namespace), COMPACT_MASKS)
+    catalog.overwrite(compact(reduce(DataFrame.union, parts), ["layer", "area_code"]), name)
+    return spark.table(name)
+
+
 def polygon_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each indigenous land feature with the sorted array of cells whose centre it holds."""
     arrays = polygon_cell_arrays(read_table(spark, base_dir, "indigenous_lands"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexfire.session import run_dir
+from hexfire.sources.paths import open_store
 from hexfire.sources.tables import read_table
 
 RESULT_SCHEMA = "url string, file_name string, size bigint, error string"
@@ -24,14 +25,9 @@ CHUNK = 1 << 20
 
 
 def _copy(url: str, target: str, timeout: float) -> tuple[int | None, str | None]:
-    import pyarrow.fs as pafs
-
-    if "://" in target or target.startswith("file:"):
-        fs, path = pafs.FileSystem.from_uri(target)
-    else:
-        fs, path = pafs.LocalFileSystem(), target
-    part = f"{path}.{uuid.uuid4().hex[:8]}.part"
     try:
+        fs, path = open_store(target)
+        part = f"{path}.{uuid.uuid4().hex[:8]}.part"
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(part) as dst:
             size = 0

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import re
 import struct
 import zipfile
 from typing import Iterator
@@ -30,6 +31,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from hexfire.sources.paths import open_store
+
 RECORDS_PER_PARTITION = 20_000
 
 # shape type codes of the format
@@ -45,13 +48,8 @@ class ShapefileError(ValueError):
 
 
 def _open(path: str):
-    if "://" in path and not path.startswith("file:"):
-        import pyarrow.fs as pafs
-
-        fs, inner = pafs.FileSystem.from_uri(path)
-        return fs.open_input_file(inner)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return open(local, "rb")
+    fs, inner = open_store(path)
+    return fs.open_input_file(inner)
 
 
 class _Archive:
@@ -67,6 +65,8 @@ class _Archive:
             shps = [n for n in shps if posixpath.splitext(posixpath.basename(n))[0] == layer]
         if not shps:
             raise ShapefileError(f"no .shp member in {path}")
+        if len(shps) > 1:
+            raise ShapefileError(f"{path} has several layers; choose one by 'layer': {', '.join(sorted(shps))}")
         stem = posixpath.splitext(sorted(shps)[0])[0]
         lower = {n.lower(): n for n in names}
         self.member = {ext: lower.get((stem + "." + ext).lower()) for ext in ("shp", "shx", "dbf", "cpg", "prj")}
@@ -101,14 +101,17 @@ class _Archive:
 
 
 def _codec(name: str) -> str:
-    n = name.upper().replace("-", "").replace("_", "")
-    if n in ("UTF8", "65001"):
-        return "utf-8"
-    if n in ("1252", "CP1252", "WINDOWS1252", "ANSI1252"):
-        return "cp1252"
-    if n in ("88591", "ISO88591", "LATIN1", "28591"):
-        return "latin-1"
-    return name or "utf-8"
+    """The Python codec of an encoding as ``.cpg`` files name it: by name or code page number, perhaps after
+    "ANSI", "OEM" or "Windows".  Unknown names give ISO-8859-1, which reads any byte."""
+    plain = re.sub("^(ANSI|OEM|WINDOWS|CP)[ _-]*", "", name.strip().upper())
+    plain = re.sub(r"^(?:ISO[ _-]*)?(?:8859|2859)[ _-]?(\d+)$", r"ISO8859-\1", plain)
+    for guess in ("UTF-8" if plain == "65001" else f"CP{plain}", plain):
+        try:
+            b"x".decode(guess)
+            return guess
+        except LookupError:
+            continue
+    return "ISO8859-1"
 
 
 def _dbf_header(head: bytes):
@@ -381,10 +384,11 @@ def read_shapefiles(spark: SparkSession, paths: list[str], layer: str | None = N
     return reader.load()
 
 
-def shapefile_to_table(spark: SparkSession, source: str, table: str, download_dir: str | None = None) -> str:
+def shapefile_to_table(spark: SparkSession, source: str, table: str, download_dir: str | None = None, layer: str | None = None) -> str:
     """Load one zipped shapefile (a path, or a URL fetched first) into a bronze table.
 
-    The table is overwritten; returns its name.
+    The table is overwritten; returns its name.  ``layer`` is the name of the ``.shp`` file to read, needed if
+    the archive has several.
     """
     from hexfire import catalog
 
@@ -399,7 +403,7 @@ def shapefile_to_table(spark: SparkSession, source: str, table: str, download_di
         if row["error"]:
             raise ShapefileError(f"{source}: {row['error']}")
         path = f"{target}/{row['file_name']}"
-    catalog.overwrite(read_shapefiles(spark, [path]), table)
+    catalog.overwrite(read_shapefiles(spark, [path], layer), table)
     return table
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from hexfire import catalog
 from hexfire.session import ensure_package
-from hexfire.sources.shapefile import ShapefileError, _codec, _dbf_fields, _dbf_header, _value, shape_wkt
+from hexfire.sources.shapefile import POLYGON_TYPES, POLYLINE_TYPES, ShapefileError, _codec, _dbf_fields, _dbf_header, _value, shape_wkt
 from hexfire.sources.tables import read_table
 
 SCAR_FIELDS = "scar_id long, burn_date date, municipio string, area_km2 double"
@@ -108,12 +108,33 @@ def _members(content: bytes | None) -> dict[str, bytes]:
         raise ShapefileError("no .shp member")
     if sum(n.lower().endswith(".shp") for n in names) > 1:
         raise ShapefileError("more than one layer")
+    _check_whole(found)
     return found
 
 
+def _check_whole(members: dict[str, bytes]) -> None:
+    """Raises an error if the shapes or the attribute table end too early, as after a broken copy."""
+    shapes, at = members[".shp"], 100
+    while at < len(shapes):
+        try:
+            content = at + 8
+            at = content + 2 * struct.unpack_from(">i", shapes, at + 4)[0]
+            kind = struct.unpack_from("<i", shapes, content)[0]
+            parts, points = struct.unpack_from("<2i", shapes, content + 36) if kind in POLYGON_TYPES | POLYLINE_TYPES else (0, 0)
+        except struct.error as e:
+            raise ShapefileError("the .shp member is cut short") from e
+        if max(at, content + 4 + bool(points) * (40 + 4 * parts + 16 * points)) > len(shapes) or at <= content:
+            raise ShapefileError("the .shp member is cut short")
+    table = members.get(".dbf")
+    if table is not None:
+        count, header, width = _dbf_header(table) if len(table) >= 32 else (1, 0, 0)
+        if len(table) < header + count * width or not header:
+            raise ShapefileError("the .dbf member is cut short")
+
+
 def _features(members: dict[str, bytes], wanted: list[str]) -> Iterator[tuple]:
     crs = re.search('"([^"]*)"', members.get(".prj", b"").decode("latin-1"))
-    encoding = _codec(members[".cpg"].decode("ascii", "ignore").strip()) if ".cpg" in members else "latin-1"
+    encoding = _codec(members[".cpg"].decode("ascii", "ignore").strip()) if members.get(".cpg", b"").strip() else "latin-1"
     attributes = _attributes(members.get(".dbf"), wanted, encoding)
     shapes, at, number = members[".shp"], 100, 0
     while at + 8 <= len(shapes):
