@@ -7,13 +7,13 @@ never stops the others.
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexfire import catalog
 from hexfire.operators.bronze_load import BRONZE_FIRES, bronze_rows, replace_files
 from hexfire.operators.fires import STUDY_BIOME, month_file_names, months
-from hexfire.session import run_dir
+from hexfire.session import run_dir, stored
 from hexfire.sources.fetch import fetch
 from hexfire.sources.fire_csv import header_of, read_fire_files
 
@@ -64,7 +64,6 @@ def _load_file(spark: SparkSession, path: str, name: str, table: str) -> tuple[i
     header = header_of(spark, path) or ""
     if missing := NEEDED - set(header.strip().split(",")):
         raise ValueError(f"no column {', '.join(sorted(missing))}")
-    rows = read_fire_files(spark, [path], {path: header}).withColumn("source_file", F.lit(name))
-    seen = Observation()
-    replace_files(bronze_rows(rows.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(F.col("bioma") == STUDY_BIOME).alias("loaded"))), table, [name])
-    return seen.get["read"], seen.get["loaded"]
+    rows = stored(read_fire_files(spark, [path], {path: header}).withColumn("source_file", F.lit(name)), "published-file")
+    replace_files(bronze_rows(rows), table, [name])
+    return tuple(rows.agg(F.count(F.lit(1)), F.count_if(F.col("bioma") == STUDY_BIOME)).first())
