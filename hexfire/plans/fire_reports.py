@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hexfire import catalog
 from hexfire.operators.bronze_load import BRONZE_FIRES
 from hexfire.operators.fires import FIRE_COLUMNS, bronze_fires, month_of, plain_name
+from hexfire.operators.outlines import simplify_outlines
 from hexfire.sources.tables import read_table
 
 
@@ -211,3 +212,10 @@ def deforestation_by_year_state(spark: SparkSession, base_dir: str) -> DataFrame
     return per_patch.groupBy("year", "state").agg(
         F.count(F.lit(1)).alias("patch_count"), F.sum("area_km").alias("area_km")
     )
+
+
+def map_outlines(spark: SparkSession, base_dir: str, tolerance: float = 0.005) -> DataFrame:
+    """Biomes and subdistricts with lighter outlines for web maps; neighbours keep a common border."""
+    layers = {"biomes": "cod_bioma", "subdistricts": "cd_subdist"}
+    parts = [read_table(spark, base_dir, layer).select(F.lit(layer).alias("layer"), F.col(key).alias("feature_id"), "geometry") for layer, key in layers.items()]
+    return simplify_outlines(parts[0].union(parts[1]), "layer", tolerance)
