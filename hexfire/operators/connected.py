@@ -9,12 +9,13 @@ executor only recomputes one round.
 
 from __future__ import annotations
 
-from typing import Iterator
+import itertools
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hexfire.session import ensure_checkpoint_dir
@@ -55,34 +56,49 @@ def label_components(nodes: DataFrame, edges: DataFrame, group_cols=()) -> DataF
             return labels
 
 
-def _union_find_labels(nodes, src, dst):
-    """Smallest node of each node's component (union by smaller root, path halving)."""
-    parent = {n: n for n in nodes}
+def smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n`` - 1 the smallest node that it reaches over the links (a, b).
 
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in zip(src, dst):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            if ra < rb:
-                parent[rb] = ra
-            else:
-                parent[ra] = rb
-    return {n: find(n) for n in nodes}
+    Of two linked trees the one with the larger root is hung below the other root, all at once, and then every
+    node below its root.
+    """
+    root = np.arange(n)
+    while (apart := root[a] != root[b]).any():
+        one, other = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch], keys: list[str], most: int = 1_000_000) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys`` in tables of about ``most`` rows that end where a tile ends, each with a running
+    number of its row's tile."""
+    held, rows = [], 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows < most:
+                continue
+        if not rows:
+            return
+        table = pa.Table.from_batches(held).combine_chunks()
+        codes = [table.column(k).combine_chunks().dictionary_encode("encode").indices.to_numpy() for k in keys]
+        tile = np.cumsum(np.any([np.diff(c, prepend=c[:1]) != 0 for c in codes], axis=0))
+        stop = rows if batch is None else int(np.searchsorted(tile, tile[-1]))
+        if stop:
+            yield table.slice(0, stop), tile[:stop]
+        held, rows = table.slice(stop).to_batches(), rows - stop
 
 
 def label_tiled_components(nodes: DataFrame, edges: DataFrame, tile_of, group_cols=()) -> DataFrame:
     """Connected components of a spatially local graph, solved tile by tile.
 
     ``nodes`` has the group columns and ``node``; ``edges`` has the group columns,
-    ``src`` and ``dst`` (both directions).  Rows are partitioned by tile and each
-    partition runs one union-find over its nodes and the edges inside its tiles (a
-    tile holds a bounded number of nodes, so partitions stay bounded).  Returns the
-    group columns, ``node`` and ``label`` (smallest node id of the component).
+    ``src`` and ``dst`` (both directions).  Each tile of each group is solved by itself, with
+    the edges inside it; a tile holds a bounded number of nodes.  Returns the group columns,
+    ``node`` and ``label`` (smallest node id of the component).
 
     ``tile_of`` is a function from a node column to its tile, or a list of such
     functions from fine to coarse: components crossing the tiles of one level are
@@ -94,7 +110,7 @@ def label_tiled_components(nodes: DataFrame, edges: DataFrame, tile_of, group_co
 
 
 def _label_level(nodes: DataFrame, edges: DataFrame, levels, group_cols) -> DataFrame:
-    """One tile level: union-find inside tiles, then merge across tile borders."""
+    """One tile level: components inside tiles, then merge across tile borders."""
     tile_of = levels[0]
     g = list(group_cols)
     nt = nodes.select(*[F.col(c).alias(c) for c in g], F.col("node"), tile_of(F.col("node")).alias("_tile"))
@@ -102,37 +118,28 @@ def _label_level(nodes: DataFrame, edges: DataFrame, levels, group_cols) -> Data
     inner = ed.where(tile_of(F.col("src")) == tile_of(F.col("dst")))
     cross = ed.where(tile_of(F.col("src")) != tile_of(F.col("dst")))
 
-    # nodes as self-edges plus the edges inside tiles, all rows of a tile in one partition
+    # nodes as edges to themselves, and the edges inside tiles
     pairs = nt.select(*g, "_tile", F.col("node").alias("a"), F.col("node").alias("b")).unionByName(
         inner.select(*g, tile_of(F.col("src")).alias("_tile"), F.col("src").alias("a"), F.col("dst").alias("b"))
     )
-    n_parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    placed = pairs.repartition(n_parts, *g, "_tile")
     out_schema = StructType(
         [f for f in nt.schema.fields if f.name in g]
         + [StructField("node", LongType(), False), StructField("local", LongType(), False)]
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [pa.Table.from_batches([b]) for b in batches]
-        if not tables:
-            return
-        t = pa.concat_tables(tables)
-        group_keys = list(zip(*[t.column(c).to_pylist() for c in g])) if g else [()] * t.num_rows
-        a = t.column("a").to_pylist()
-        b = t.column("b").to_pylist()
-        nodes_ = list({(k, x) for k, x in zip(group_keys, a)})
-        labels = _union_find_labels(nodes_, list(zip(group_keys, a)), list(zip(group_keys, b)))
-        cols = [[k[i] for k, _ in nodes_] for i in range(len(g))]
-        node_col = [x for _, x in nodes_]
-        local_col = [labels[n][1] for n in nodes_]
-        schema = _arrow_schema(out_schema)
-        arrays = [pa.array(c, type=schema.field(i).type) for i, c in enumerate(cols)]
-        arrays += [pa.array(node_col, type=pa.int64()), pa.array(local_col, type=pa.int64())]
-        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+        for rows, tile in whole_tiles(batches, [*g, "_tile"]):
+            ends = np.concatenate([rows.column("a").to_numpy(), rows.column("b").to_numpy()])
+            known, place = np.unique(ends, return_inverse=True)
+            # a node can be in several groups, so it is told apart by its tile too
+            own, first, place = np.unique(np.tile(tile, 2) * len(known) + place, return_index=True, return_inverse=True)
+            root = smallest_reached(place[: rows.num_rows], place[rows.num_rows :], len(own))
+            node = known[own % len(known)]
+            group = rows.select(g).take(pa.array(first % rows.num_rows))
+            yield from pa.Table.from_arrays([*group.columns, pa.array(node), pa.array(node[root])], [*g, "node", "local"]).to_batches()
 
     ensure_checkpoint_dir(nodes.sparkSession)
-    local = placed.mapInArrow(solve, out_schema).checkpoint()
+    local = pairs.repartition(*g, "_tile").sortWithinPartitions(*g, "_tile").mapInArrow(solve, out_schema).checkpoint()
 
     la = local.select(*[F.col(c).alias(c) for c in g], F.col("node").alias("src"), F.col("local").alias("la"))
     lb = local.select(*[F.col(c).alias(c) for c in g], F.col("node").alias("dst"), F.col("local").alias("lb"))
@@ -155,7 +162,3 @@ def _label_level(nodes: DataFrame, edges: DataFrame, levels, group_cols) -> Data
     out = local.join(m, on=g + ["local"], how="left")
     return out.select(*g, "node", F.coalesce(F.col("_m"), F.col("local")).alias("label"))
 
-
-
-def _arrow_schema(schema: StructType) -> pa.Schema:
-    return to_arrow_schema(schema)
