@@ -37,12 +37,35 @@ def address_of(url: Column) -> Column:
 def declared_links(pages: DataFrame) -> DataFrame:
     """Links from each page's ``url`` to the canonical or redirect address that its ``html`` declares.
 
-    Returns ``source`` and ``target``; only absolute addresses count.
+    Returns ``source`` and ``target``.  Relative addresses are resolved against the page's own.
     """
     patterns = (r"""(?i)<link\b[^>]*\brel=["']?canonical["']?[^>]*>""", r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*>""")
     tags = F.array(*[F.regexp_extract("html", p, 0) for p in patterns])
     found = pages.select(F.col("url").alias("source"), F.explode(tags).alias("tag")).where("tag <> ''")
-    return found.select("source", F.regexp_extract("tag", r"""(?i)(?:href=|url=)["']?([a-z]+://[^"'\s>]+)""", 1).alias("target")).where("target <> ''")
+    link = F.regexp_extract("tag", r"""(?i)\b(?:href|url)\s*=\s*["']?\s*([^"'\s>]+)""", 1)
+    return found.select("source", link.alias("link")).where("link <> ''").select("source", resolved(F.col("link"), F.col("source")).alias("target")).where("target IS NOT NULL")
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The absolute address that ``link`` means on ``page``; null if it has a scheme without ``://`` or the page has no address."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(page), r"(?s)^(.*/)", 1)
+    path, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    whole = F.when(path == "", path_of(page)).when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    return (
+        F.when(link.rlike("(?i)^[a-z][a-z0-9+.-]*://"), link)
+        .when(link.rlike("(?i)^[a-z][a-z0-9+.-]*:") | (site == ""), None)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+        .otherwise(F.concat(site, _without_dots(whole), rest))
+    )
+
+
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` steps are taken."""
+    steps = F.split(F.regexp_replace(path, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, x: F.when(x == ".", done).when(x == "..", up(done)).otherwise(F.concat(done, F.array(x))))
+    return F.array_join(taken, "/")
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]], links: DataFrame) -> DataFrame:

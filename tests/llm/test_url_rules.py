@@ -2,9 +2,12 @@
 
 import os
 import re
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
 
 from hexfire.llm.queries import URL_RULES, url_verdicts
-from hexfire.llm.url_rules import declared_links, judge
+from hexfire.llm.url_rules import declared_links, judge, resolved
 
 RULES = [("block", "bad.com", "/"), ("allow", "bad.com", "/good/"), ("block", "com", "/x/")]
 
@@ -31,6 +34,21 @@ def test_aliases_share_decisions_and_allowing_rules_win(spark):
     assert judge(pages.limit(0), RULES, declared_links(pages.limit(0))).count() == 0
 
 
+def test_relative_links_reach_their_page(spark):
+    # made-up addresses
+    pages = ["http://a.org/x/y/z.html?q=1#f", "https://a.org", "http://a.org/", "http://a.org/x/"]
+    links = ["/p", "p", "./p/", "../p?r=/../s", "../../../p", "..", ".", "a/./b/../c", "?page=2", "//b.org/p", "http://b.org/../p", "p:8/x://y"]
+    rows = spark.createDataFrame([(p, k) for p in pages for k in links], "page string, link string")
+    for r in rows.select("*", resolved(F.col("link"), F.col("page")).alias("got")).collect():
+        assert r.got == (None if r.link.startswith("p:") else urljoin(r.page, r.link)), (r.page, r.link)
+    odd = spark.createDataFrame([(None, "/p"), ("no address", "/p"), ("http://a.org/", "mailto:x@a.org")], "page string, link string")
+    assert [r.got for r in odd.select(resolved(F.col("link"), F.col("page")).alias("got")).collect()] == [None] * 3
+
+    html = [("http://old.org/a/1", "<meta http-equiv=refresh content='0; url=../2'>"), ("http://old.org/2", '<link rel="canonical" href="//bad.com/3">'), ("http://old.org/3", None)]
+    pages = spark.createDataFrame([(k, *x) for k, x in enumerate(html)], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge(pages, RULES, declared_links(pages)).collect()} == {0: "block", 1: "block", 2: "allow"}
+
+
 def test_pages_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = {r.page_id: r for r in url_verdicts(spark, folder).collect()}
