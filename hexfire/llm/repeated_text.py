@@ -36,6 +36,7 @@ SHARD_BYTES = 2 << 20
 RANGE_BYTES = 4 << 20
 MANY_SHARDS = 1000
 GRAM = 16
+CACHED = 1 << 15  # positions hashed at a time, so that a core's cache holds them
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -172,6 +173,14 @@ def _has(found: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _smallest_grams(data: np.ndarray, length: int) -> np.ndarray:
     """For each position the smallest hashed gram within the ``length`` bytes from there on."""
+    out = np.zeros(len(data), np.uint64)
+    for start in range(0, len(data), CACHED):
+        part = _smallest_of(data[start : start + CACHED + length], length)[:CACHED]
+        out[start : start + len(part)] = part
+    return out
+
+
+def _smallest_of(data: np.ndarray, length: int) -> np.ndarray:
     low = words_at(data, "<u8")
     low *= np.uint64(0x9E3779B97F4A7C15)
     low[: max(len(low) - 8, 0)] ^= (low[8:] >> np.uint64(29)) + low[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
