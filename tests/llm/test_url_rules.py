@@ -44,9 +44,9 @@ def test_relative_links_reach_their_page(spark):
     odd = spark.createDataFrame([(None, "/p"), ("no address", "/p"), ("http://a.org/", "mailto:x@a.org")], "page string, link string")
     assert [r.got for r in odd.select(resolved(F.col("link"), F.col("page")).alias("got")).collect()] == [None] * 3
 
-    html = [("http://old.org/a/1", "<meta http-equiv=refresh content='0; url=../2'>"), ("http://old.org/2", '<link rel="canonical" href="//bad.com/3">'), ("http://old.org/3", None)]
+    html = [("http://old.org/a/1", "<meta http-equiv=refresh content='0; url=../2'>"), ("http://old.org/2", '<link rel="canonical" href="//bad.com/3">'), ("http://old.org/3", None), ("http://bad.com/3", None)]
     pages = spark.createDataFrame([(k, *x) for k, x in enumerate(html)], "page_id long, url string, html string")
-    assert {r.page_id: r.verdict for r in judge(pages, RULES, declared_links(pages)).collect()} == {0: "block", 1: "block", 2: "allow"}
+    assert {r.page_id: r.verdict for r in judge(pages, RULES, declared_links(pages)).collect()} == {0: "block", 1: "block", 2: "allow", 3: "block"}
 
 
 def test_pages_table(spark):
