@@ -13,6 +13,7 @@ from hexfire.plans import gold_maintenance, grid_jobs
         grid_jobs.deforestation_in_territories,
         lambda spark, folder: grid_jobs.layer_cells(spark, folder, "conservation_units"),
         grid_jobs.risk_bands,
+        grid_jobs.gold_scores,
     ],
 )
 def test_no_layer_is_broadcast(spark, capsys, job):
