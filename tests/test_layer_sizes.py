@@ -14,6 +14,7 @@ from hexfire.plans import gold_maintenance, grid_jobs
         lambda spark, folder: grid_jobs.layer_cells(spark, folder, "conservation_units"),
         grid_jobs.risk_bands,
         grid_jobs.gold_scores,
+        grid_jobs.score_extract,
     ],
 )
 def test_no_layer_is_broadcast(spark, capsys, job):
