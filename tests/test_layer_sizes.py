@@ -15,6 +15,7 @@ from hexfire.plans import gold_maintenance, grid_jobs
         grid_jobs.risk_bands,
         grid_jobs.gold_scores,
         grid_jobs.score_extract,
+        grid_jobs.score_history_by_month,
     ],
 )
 def test_no_layer_is_broadcast(spark, capsys, job):
