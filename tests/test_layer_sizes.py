@@ -22,3 +22,8 @@ from hexfire.plans import gold_maintenance, grid_jobs
 def test_no_layer_is_broadcast(spark, capsys, job):
     job(spark, data("sf0.001")).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_subdistrict_scores_merge_cells(spark, capsys):
+    grid_jobs.scores_by_subdistrict(spark, data("sf0.001")).explain()
+    assert "SortMergeJoin [h3_10_id" in capsys.readouterr().out
