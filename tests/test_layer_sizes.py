@@ -18,6 +18,7 @@ from hexfire.plans import gold_maintenance, grid_jobs
         grid_jobs.score_history_by_month,
         grid_jobs.score_scatter_feed,
         grid_jobs.cell_label_feed,
+        grid_jobs.cell_profile,
     ],
 )
 def test_no_layer_is_broadcast(spark, capsys, job):
