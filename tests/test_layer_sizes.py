@@ -21,6 +21,7 @@ from hexfire.plans import gold_maintenance, grid_jobs
         grid_jobs.cell_profile,
         grid_jobs.coarse_cell_rollup,
         grid_jobs.profile_from,
+        grid_jobs.polygon_cells,
     ],
 )
 def test_no_layer_is_broadcast(spark, capsys, job):
