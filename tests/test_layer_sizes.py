@@ -22,6 +22,7 @@ from hexfire.plans import gold_maintenance, grid_jobs
         grid_jobs.coarse_cell_rollup,
         grid_jobs.profile_from,
         grid_jobs.polygon_cells,
+        grid_jobs.hex_map_feed,
     ],
 )
 def test_no_layer_is_broadcast(spark, capsys, job):
