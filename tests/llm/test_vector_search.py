@@ -100,3 +100,9 @@ def test_embeddings_table(spark):
     true = {(q, v) for q, _, v, _ in expected({k: v for k, v in rows.items() if k % 20 == 0}, rows, 20)}
     got = {(r.query_id, r.vec_id) for r in nearest_vectors(spark, folder).collect()}
     assert len(got) == len(true) and len(got & true) / len(true) > 0.9
+
+
+def test_repeated_queries_are_not_broadcast(spark, capsys):
+    table = spark.createDataFrame([(k, [float(k), 1.0], None) for k in range(20)], SCHEMA)
+    exact_search.exact_top_k(table, table, 3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
