@@ -67,6 +67,14 @@ def test_posting_lists_find_most_neighbours(spark, monkeypatch):
     assert [v for q, _, v, _ in got if q == 1020] == [0, *range(1000, 1009)] or scores[17].max() > x[0] @ x[0] + 1e-9
 
 
+def test_few_queries_are_scored_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "TOGETHER", 3)
+    rows = {k: [float(k % 7), float(k % 5)] for k in range(40)}
+    table = spark.createDataFrame([(k, v, None) for k, v in rows.items()], SCHEMA)
+    got = rows_of(posting_lists.nearest(table, table, posting_lists.fit(table, lists=1), 4))
+    assert got == sorted(expected(rows, rows, 4))
+
+
 def test_repeated_rows_take_no_neighbours_place(spark):
     rng = np.random.default_rng(4)
     rows = {k: rng.normal(size=6).tolist() for k in range(60)}
