@@ -79,3 +79,12 @@ def test_documents_table(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     got = {r[0]: tuple(r[1:]) for r in text_without_repeats(spark, folder).collect()}
     assert got == expected(rows, 50)
+
+
+def test_common_phrases_do_not_make_long_windows_alike():
+    rng = np.random.default_rng(8)
+    phrase = rng.integers(97, 123, 40, dtype=np.uint8)
+    # texts made up for this test: only a phrase of 40 bytes is in both, many times
+    texts = [np.concatenate([np.r_[phrase, rng.integers(97, 123, 25, dtype=np.uint8)] for _ in range(100)]) for _ in range(2)]
+    first, second = (repeated_text._smallest_grams(t, 100)[:-100] for t in texts)
+    assert not np.isin(first, second).any()
