@@ -12,6 +12,7 @@ from hexfire.functions import geometry as geo
 from hexfire.functions.cells import cell_centre, cell_label, cell_of, cell_parent, grid_disk
 from hexfire.functions.scores import register_score_functions
 from hexfire.operators import gold as G
+from hexfire.operators import polyfill
 from hexfire.operators.connected import label_components
 from hexfire.operators.fires import dry_days_bigint, plain_name, plain_name_py
 from hexfire.operators.polyfill import fill_polygons, polygon_cell_arrays
@@ -118,6 +119,41 @@ def test_dry_days_and_names(spark):
     assert got == [plain_name_py(n) for n in names] == ["amazonia"] * 4 + [None]
 
 
+def test_large_polygons_are_filled_by_testing_few_cells(monkeypatch):
+    turn = np.linspace(0, 2 * np.pi, 60)
+    far = 0.5 + 0.1 * np.cos(7 * turn)
+    star = ", ".join(f"{-60 + x:.6f} {-3 + y:.6f}" for x, y in zip(far * np.cos(turn), far * np.sin(turn)))
+    hole = "(-60.1 -3.1, -60.1 -3.0, -60.0 -3.0, -60.0 -3.1, -60.1 -3.1)"
+    tested = []
+    centres = g.cell_to_geo
+    monkeypatch.setattr(g, "cell_to_geo", lambda cells: tested.append(len(cells)) or centres(cells))
+    for text in (f"POLYGON (({star[: star.rindex(',')]}, {star.split(',')[0]}), {hole})", "POLYGON ((-61 -4, -60 -4, -60 -3.2, -61 -3.2, -61 -4))"):
+        pieces = [dict(zip([f.name for f in polyfill.PIECE_FIELDS], p)) for p in polyfill.split_pieces(text, 10)]
+        tested.clear()
+        got = polyfill._cells_of(pieces, 10)
+        assert 0 < sum(tested) < sum(map(len, got)) / 5
+        for cells, want in zip(got, polyfill._fill_many(pieces, 10), strict=True):
+            assert sorted(cells.tolist()) == sorted(want.tolist())
+
+
+def test_children_of_cells_know_their_parent():
+    cells = np.unique(g.geo_to_cell(*np.random.default_rng(3).uniform(-80, 80, (2, 500)), 5))
+    assert (g.cell_to_parent(g.cell_children(cells).ravel(), 5).reshape(-1, 7) == cells[:, None]).all()
+    pentagons = g.cell_children(g.pack(0, np.flatnonzero(g.BC_IS_PENT), np.full((12, 15), 7)))
+    assert (np.flatnonzero(pentagons.ravel() < 0) % 7 == 1).all() and (pentagons < 0).sum() == 12
+
+
+def test_flags_tell_which_layers_have_a_cell(spark, capsys):
+    near = np.unique(g.grid_disk(g.geo_to_cell(np.array([-3.0]), np.array([-60.0]), 10), 6)).tolist()
+    table = lambda cells: spark.createDataFrame([(c,) for c in cells], "h3_10_id bigint")
+    layers = {"a": near[::2] + near[:9] + [None], "b": near[::3], "c": []}
+    flagged = G.with_flags(table(near), {name: table(cells) for name, cells in layers.items()})
+    assert sorted(flagged.collect()) == [(c, *[int(c in cells) for cells in layers.values()]) for c in near]
+    flagged.explain()
+    # a shuffle gets one row for 49 cells
+    assert "partial_bit_or" in capsys.readouterr().out
+
+
 def test_gold_worked_example(spark):
     A, B, C, D = (int(x) for x in g.geo_to_cell(np.array([-3.0, -3.1, -3.2, -3.3]), np.array([-60.0] * 4), 10))
     fires = spark.createDataFrame(
