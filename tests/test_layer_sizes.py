@@ -33,3 +33,15 @@ def test_no_layer_is_broadcast(spark, capsys, job):
 def test_subdistrict_scores_merge_cells(spark, capsys):
     grid_jobs.scores_by_subdistrict(spark, data("sf0.001")).explain()
     assert "SortMergeJoin [h3_10_id" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        grid_jobs.gold_scores,
+        grid_jobs.score_extract,
+    ],
+)
+def test_protected_land_is_joined_by_area(spark, capsys, job):
+    job(spark, data("sf0.001")).explain()
+    assert "partial_bit_or" in capsys.readouterr().out
