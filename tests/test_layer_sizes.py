@@ -42,6 +42,7 @@ def test_subdistrict_scores_merge_cells(spark, capsys):
         grid_jobs.score_extract,
         grid_jobs.score_history_by_month,
         grid_jobs.score_scatter_feed,
+        grid_jobs.scores_by_subdistrict,
     ],
 )
 def test_protected_land_is_joined_by_area(spark, capsys, job):
