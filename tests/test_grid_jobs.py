@@ -136,6 +136,50 @@ def test_large_polygons_are_filled_by_testing_few_cells(monkeypatch):
             assert sorted(cells.tolist()) == sorted(want.tolist())
 
 
+def squares(n):
+    """Many small squares side by side, some smaller than a cell and some with a hole."""
+    rng = np.random.default_rng(8)
+    for i in range(n):
+        x, y, w = -60 + 0.01 * (i % 20), -3 + 0.01 * (i // 20), rng.uniform(2e-4, 8e-3)
+        ring = lambda a, b: f"({x + a:.6f} {y + a:.6f}, {x + b:.6f} {y + a:.6f}, {x + b:.6f} {y + b:.6f}, {x + a:.6f} {y + b:.6f}, {x + a:.6f} {y + a:.6f})"
+        yield f"POLYGON ({ring(0, w)}{', ' + ring(w / 4, w / 2) if i % 3 == 0 else ''})"
+
+
+def test_small_polygons_are_tested_together(monkeypatch):
+    pieces = [dict(zip([f.name for f in polyfill.PIECE_FIELDS], p)) for text in squares(300) for p in polyfill.split_pieces(text, 10)]
+    want = polyfill._fill_many(pieces, 10)
+    monkeypatch.setattr(geo, "points_in_polygon", None)
+    got = polyfill._cells_of(pieces, 10)
+    assert [sorted(c.tolist()) for c in got] == [sorted(c.tolist()) for c in want]
+
+
+def test_small_outlines_are_followed_together(spark):
+    texts = [*squares(300), None, "POLYGON EMPTY"]
+    cells = polyfill.outline_cells(spark.createDataFrame([(t,) for t in texts], "geometry string")).collect()
+    alone = []
+    for text in texts[:300]:
+        x1, y1, x2, y2, _ = geo.edges_of(geo.polygon_parts(text))
+        dense = np.linspace(0, 1, 400)[:, None]
+        alone.append(set(g.geo_to_cell((y1 + dense * (y2 - y1)).ravel(), (x1 + dense * (x2 - x1)).ravel(), 10).tolist()))
+    found = defaultdict(set)
+    for r in cells:
+        found[r["_gk1"]].add(r["h3_10_id"])
+    # each outline has the cells of the points on it, and hardly any that are only touched at a corner
+    assert len(cells) == sum(map(len, found.values())) and len(found) == 300
+    assert all(any(points <= cells for cells in found.values()) for points in alone)
+    assert len(cells) < 1.03 * sum(map(len, alone))
+
+
+def test_outlines_share_their_calls(monkeypatch):
+    calls = []
+    locate = g.geo_to_cell
+    monkeypatch.setattr(g, "geo_to_cell", lambda *a: calls.append(1) or locate(*a))
+    edges = [geo.edges_of(geo.polygon_parts(t))[:4] for t in squares(50)]
+    owner = np.repeat(np.arange(50), [len(e[0]) for e in edges])
+    outlines, cells = polyfill._outline_cells(*map(np.concatenate, zip(*edges)), owner, 1e-4, 10)
+    assert len(calls) == 1 and set(outlines.tolist()) == set(range(50)) and len(cells) == len(outlines)
+
+
 def test_children_of_cells_know_their_parent():
     cells = np.unique(g.geo_to_cell(*np.random.default_rng(3).uniform(-80, 80, (2, 500)), 5))
     assert (g.cell_to_parent(g.cell_children(cells).ravel(), 5).reshape(-1, 7) == cells[:, None]).all()
