@@ -60,6 +60,19 @@ def test_upserts_match_null_keys_and_whole_tables_are_not_replaced(spark):
         catalog.overwrite_partitions(spark.range(1), "null_keys.plain")
 
 
+def test_upserts_leave_one_file_for_each_bucket(spark):
+    catalog.ensure_namespace(spark, "few_files")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream, where tasks are not merged
+    try:
+        for n in (1, 2):
+            catalog.upsert(spark.range(2000).withColumn("n", F.lit(n)), "few_files.t", ["id"])
+            table = spark.table("few_files.t")
+            assert len(table.inputFiles()) == catalog.UPSERT_BUCKETS
+            assert table.groupBy("n").count().collect() == [(n, 2000)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_masks_follow_their_code(spark):
     cells = lambda df: {r[0] for r in df.collect()}
     usual = cells(grid_jobs.territory_mask(spark, SF, namespace="masks"))
